@@ -69,3 +69,17 @@ def explode_rows(df, arr: str | Column, alias: str, *keep, pos: str | None = Non
         return out.where(F.col(alias).isNotNull())
     out = df.select(*keep, F.posexplode_outer(col).alias(pos, alias))
     return out.where(F.col(pos).isNotNull())
+
+
+def materialize(df, cols: dict):
+    """Add (or replace) columns that later lambdas index into, computed once per row.
+
+    Catalyst inlines a projected expression into its single consumer, even
+    when that consumer is a lambda that runs once per array element; an array
+    built that way would be rebuilt for every element. A generator is a
+    boundary that projection collapsing does not cross, so the columns are
+    produced by an outer ``inline`` of a one-element array.
+    """
+    rest = [c for c in df.columns if c not in cols]
+    packed = F.struct(*[expr.alias(name) for name, expr in cols.items()])
+    return df.select(*rest, F.inline_outer(F.array(packed)))

@@ -30,11 +30,10 @@ def page_lines(snapshots: DataFrame, text_col: str = "text") -> DataFrame:
     Only ``\\n`` separates lines; empty lines stay and nothing is trimmed.
     """
     keys = [c for c in PAGE_KEYS if c in snapshots.columns]
-    return (snapshots.where(F.col(text_col).isNotNull())
-            .select(*keys,
-                    F.split(F.col(text_col), "\n", -1).alias("tokens"),
-                    F.lit(0).alias("base"),
-                    F.size(F.split(F.col(text_col), "\n", -1)).alias("n_lines")))
+    pages = snapshots.where(F.col(text_col).isNotNull()).select(*keys, text_col)
+    pages = A.materialize(pages, {"tokens": F.split(F.col(text_col), "\n", -1)})
+    return pages.select(*keys, "tokens", F.lit(0).alias("base"),
+                        F.size("tokens").alias("n_lines"))
 
 
 def explode_lines(snapshots: DataFrame) -> DataFrame:
@@ -52,10 +51,9 @@ def lines_view(pages: DataFrame, extra: list[str] | None = None) -> DataFrame:
 
 def trim_skip(pages: DataFrame, skip: int) -> DataFrame:
     """Drop the first ``skip`` lines. A page of ``skip`` lines or fewer keeps none."""
-    return pages.withColumns({
-        "tokens": A.take(F.col("tokens"), F.lit(skip), F.size("tokens") - skip),
-        "base": F.col("base") + skip,
-    })
+    pages = A.materialize(pages, {
+        "tokens": A.take(F.col("tokens"), F.lit(skip), F.size("tokens") - skip)})
+    return pages.withColumn("base", F.col("base") + skip)
 
 
 def trim_after(pages: DataFrame, marker: str) -> DataFrame:
@@ -64,7 +62,7 @@ def trim_after(pages: DataFrame, marker: str) -> DataFrame:
     Adds ``has_marker``; a page without the marker keeps no lines.
     """
     m = F.array_position("tokens", marker).cast("int")
-    return pages.withColumns({
+    return A.materialize(pages, {
         "has_marker": m > 0,
         "tokens": F.when(m > 0, A.take(F.col("tokens"), m, F.size("tokens") - m))
                    .otherwise(F.array().cast("array<string>")),
@@ -80,7 +78,7 @@ def trim_between(pages: DataFrame, after: str, before: str) -> DataFrame:
     a = F.array_position("tokens", after).cast("int")
     b = F.array_position("tokens", before).cast("int")
     ok = (a > 0) & (b > 0)
-    return pages.withColumns({
+    return A.materialize(pages, {
         "has_markers": ok,
         "tokens": F.when(ok, A.take(F.col("tokens"), a, b - a - 1))
                    .otherwise(F.array().cast("array<string>")),
@@ -114,14 +112,13 @@ def segment_by_anchor(pages: DataFrame, keep_last: bool = False) -> DataFrame:
     of a page is dropped unless ``keep_last``; historically it was never emitted.
     """
     tokens = F.col("tokens")
-    pages = pages.withColumn("_starts", A.positions(
-        tokens, lambda t, i: (t == EGB_LIVE) | F.get(tokens, i + 1).rlike(CLOCK)))
+    pages = A.materialize(pages, {"_starts": A.positions(
+        tokens, lambda t, i: (t == EGB_LIVE) | F.get(tokens, i + 1).rlike(CLOCK))})
     starts = F.col("_starts")
-    pages = pages.withColumn(
-        "_bounds",
+    pages = A.materialize(pages, {"_bounds":
         F.when(F.size(tokens) == 0, F.array().cast("array<int>"))
         .when((F.size(starts) == 0) | (F.get(starts, 0) > 0), F.concat(F.array(F.lit(0)), starts))
-        .otherwise(starts))
+        .otherwise(starts)})
     return (pages.withColumn("records", _records(tokens, F.col("base"), F.col("_bounds"), keep_last))
             .drop("_starts", "_bounds"))
 
@@ -135,18 +132,19 @@ def segment_by_terminator(pages: DataFrame) -> DataFrame:
     the records; the last record is kept.
     """
     tokens = F.col("tokens")
-    pages = pages.withColumn("_terms", F.transform(
-        tokens, lambda t, i: F.coalesce(
-            (i > 0) & (t == GGBET_UNDER) & (F.get(tokens, i - 1) == GGBET_OVER), F.lit(False))))
+    pages = A.materialize(pages, {
+        "_terms": F.transform(tokens, lambda t, i: F.coalesce(
+            (i > 0) & (t == GGBET_UNDER) & (F.get(tokens, i - 1) == GGBET_OVER), F.lit(False))),
+        "_words": A.positions(tokens, lambda t, i: ~is_number(t))})
     terms = F.col("_terms")
-    pages = pages.withColumn("_words", A.positions(tokens, lambda t, i: ~is_number(t)))
     words = F.col("_words")
     later = F.filter(
         F.transform(words, lambda p, k: F.when((k > 0) & F.get(terms, F.get(words, k - 1)), p)),
         lambda p: p.isNotNull())
-    pages = pages.withColumn("_bounds", F.when(F.size(tokens) == 0, F.array().cast("array<int>"))
-                             .otherwise(F.concat(F.array(F.lit(0)), later)))
-    pages = pages.withColumn("_keep", F.transform(terms, lambda x: ~x))
+    pages = A.materialize(pages, {
+        "_bounds": F.when(F.size(tokens) == 0, F.array().cast("array<int>"))
+        .otherwise(F.concat(F.array(F.lit(0)), later)),
+        "_keep": F.transform(terms, lambda x: ~x)})
     return (pages.withColumn("records", _records(tokens, F.col("base"), F.col("_bounds"), True,
                                                  F.col("_keep")))
             .drop("_terms", "_words", "_bounds", "_keep"))
