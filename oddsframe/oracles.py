@@ -1,7 +1,9 @@
 """Reference SQL (DuckDB) for the jobs whose result SQL can state exactly.
 
 Each ``.sql`` file sits beside the code of the job it checks and is named for
-what it computes; this module only collects them by query name.
+what it computes; this module collects them by job name. A few files are
+templates: the keyed results of a chosen set of pages, and the merge of
+keyed updates into the stored table.
 """
 
 from __future__ import annotations
@@ -10,14 +12,38 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 
-_FILES: dict[str, str] = {}
 
+def _sql(rel: str) -> str:
+    return (_HERE / rel).read_text()
 
-def _load() -> dict[str, str]:
-    out = {}
-    for name, rel in _FILES.items():
-        out[name] = (_HERE / rel).read_text()
-    return out
 
+def _keyed(page_filter: str) -> str:
+    return _sql("plans/keyed_results.sql").replace("{page_filter}", page_filter)
 
-ORACLES = _load()
+
+def _merged(updates: str) -> str:
+    body = "\n".join(line for line in updates.splitlines() if not line.startswith("--"))
+    return _sql("plans/merged_results.sql").replace("{updates}", body)
+
+
+_BACKFILL = "page_offset >= 19300 AND page_offset < 48000 AND (page_offset - 19300) % 100 = 0"
+
+ORACLES: dict[str, str] = {
+    "explode_lines": _sql("operators/explode_lines.sql"),
+    "trim_lines_skip": _sql("operators/trim_lines_skip.sql"),
+    "trim_lines_after": _sql("operators/trim_lines_after.sql"),
+    "trim_lines_between": _sql("operators/trim_lines_between.sql"),
+    "fingerprint_rows": _sql("operators/fingerprint_rows.sql"),
+    "parse_results": _sql("operators/parse_results.sql"),
+    "resolve_match_time_heading": _sql("operators/resolve_match_time_heading.sql"),
+    "mean_heading_date": _sql("operators/mean_heading_date.sql"),
+    "attach_page_date": _sql("operators/attach_page_date.sql"),
+    "match_results": _keyed("TRUE"),
+    "upsert_results": _merged(_keyed("TRUE")),
+    "scheduled_results": _merged(_keyed("page_offset = 100")),
+    "backfill_results": _merged(_keyed(_BACKFILL)),
+    "backfill_missing_pages": _sql("plans/backfill_missing_pages.sql"),
+    "read_snapshots": _sql("sources/read_snapshots.sql"),
+    "egb_odds": _sql("plans/egb_odds.sql").replace("{records_upto}", "len(b) - 1"),
+    "egb_odds_keep_last": _sql("plans/egb_odds.sql").replace("{records_upto}", "len(b)"),
+}
