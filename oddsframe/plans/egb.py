@@ -60,7 +60,12 @@ def egb_odds(snapshots: DataFrame, keep_last: bool = False, year: str = "capture
     ``keep_last`` recovers each page's final record, which was historically
     dropped; ``year='nearest'`` picks the match year closest to the capture.
     """
-    rows = records_to_columns(egb_records(snapshots, keep_last=keep_last))
+    return odds_of_records(egb_records(snapshots, keep_last=keep_last), year=year)
+
+
+def odds_of_records(records: DataFrame, year: str = "capture") -> DataFrame:
+    """Odds rows of already segmented egb records (see ``egb_records``)."""
+    rows = records_to_columns(records)
     return conform_odds(
         rows, team_1=F.col("team_1"), team_2=F.col("team_2"),
         odds_1=price_or_missing(F.col("odds_1")), odds_2=price_or_missing(F.col("odds_2")),
@@ -68,14 +73,20 @@ def egb_odds(snapshots: DataFrame, keep_last: bool = False, year: str = "capture
         tournament=F.col("tournament"), source="egb")
 
 
-def egb_rejects(snapshots: DataFrame, keep_last: bool = False) -> DataFrame:
-    """Pages of six lines or fewer, and records that are neither matches nor live games."""
+def egb_rejects(snapshots: DataFrame, keep_last: bool = False,
+                records: DataFrame | None = None) -> DataFrame:
+    """Pages of six lines or fewer, and records that are neither matches nor live games.
+
+    ``records`` are the pages' segmented records if already computed.
+    """
+    if records is None:
+        records = egb_records(snapshots, keep_last=keep_last)
     pages = egb_pages(snapshots)
     short = (pages.where(F.col("n_lines") <= EGB_HEADER_LINES)
              .select("snapshot_id", "feed", F.lit(0).alias("pos"),
                      F.lit("page has no lines after the header").alias("reason"),
                      F.lit(None).cast("string").alias("raw")))
-    odd = (egb_records(snapshots, keep_last=keep_last)
+    odd = (records
            .where((F.size("tokens") != EGB_RECORD_WIDTH)
                   & ~((F.get("tokens", 0) == EGB_LIVE) & (F.size("tokens") == EGB_RECORD_WIDTH - 1)))
            .select("snapshot_id", "feed", "pos",

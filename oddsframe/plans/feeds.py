@@ -14,16 +14,32 @@ from oddsframe.sources.markup import select_elements
 ODDS_FEEDS = ("egb", "ggbet", "hltv", "rivalry")
 
 
-def odds_history(snapshots: DataFrame) -> DataFrame:
-    """The bag union of the four odds feeds' rows (no deduplication)."""
-    return union_feeds(egb.egb_odds(snapshots), ggbet.ggbet_odds(snapshots),
-                       hltv.hltv_odds(snapshots), rivalry.rivalry_odds(snapshots))
+def parse_feeds(snapshots: DataFrame) -> dict[str, DataFrame]:
+    """Each odds feed's pages parsed into the units that both its odds and its
+    rejects derive from: egb records, governed ggbet records, judged hltv
+    sections and gathered rivalry ``VS`` records."""
+    return {"egb": egb.egb_records(snapshots), "ggbet": ggbet.governed_records(snapshots),
+            "hltv": hltv.sections(snapshots), "rivalry": rivalry.anchor_records(snapshots)}
 
 
-def odds_rejects(snapshots: DataFrame) -> DataFrame:
+def odds_history(snapshots: DataFrame, parsed: dict[str, DataFrame] | None = None) -> DataFrame:
+    """The bag union of the four odds feeds' rows (no deduplication).
+
+    ``parsed`` is the result of ``parse_feeds`` if already computed, so a job
+    that also needs the rejects parses every page once.
+    """
+    p = parse_feeds(snapshots) if parsed is None else parsed
+    return union_feeds(egb.odds_of_records(p["egb"]), ggbet.odds_of_records(p["ggbet"]),
+                       hltv.odds_of_sections(p["hltv"]), rivalry.odds_of_anchors(p["rivalry"]))
+
+
+def odds_rejects(snapshots: DataFrame, parsed: dict[str, DataFrame] | None = None) -> DataFrame:
     """Rejected pages, sections and records of the four odds feeds."""
-    return union_rejects(egb.egb_rejects(snapshots), ggbet.ggbet_rejects(snapshots),
-                         hltv.hltv_rejects(snapshots), rivalry.rivalry_rejects(snapshots))
+    p = parse_feeds(snapshots) if parsed is None else parsed
+    return union_rejects(egb.egb_rejects(snapshots, records=p["egb"]),
+                         ggbet.ggbet_rejects(snapshots, records=p["ggbet"]),
+                         hltv.hltv_rejects(snapshots, secs=p["hltv"]),
+                         rivalry.rivalry_rejects(snapshots, anchors=p["rivalry"]))
 
 
 def text_from_markup(snapshots: DataFrame, only_missing: bool = True) -> DataFrame:

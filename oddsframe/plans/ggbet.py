@@ -79,7 +79,12 @@ def ggbet_odds(snapshots: DataFrame, year: str | int = GGBET_FIXED_YEAR,
     Prices follow the governing heading's market; one bad price voids all
     three. ``draw_second`` reads three-way boards as home, draw, away.
     """
-    rows = governed_records(snapshots)
+    return odds_of_records(governed_records(snapshots), year=year, draw_second=draw_second)
+
+
+def odds_of_records(rows: DataFrame, year: str | int = GGBET_FIXED_YEAR,
+                    draw_second: bool = False) -> DataFrame:
+    """Odds rows of already governed ggbet records (see ``governed_records``)."""
     x, team_1, team_2, p1, p2, draw = markets.market_prices(
         F.col("tokens"), F.col("bet_type"), draw_second=draw_second)
     o1, o2, od = markets.prices_all_or_missing(p1, p2, draw)
@@ -90,9 +95,12 @@ def ggbet_odds(snapshots: DataFrame, year: str | int = GGBET_FIXED_YEAR,
                         tournament=F.col("tournament_name"), source="ggbet")
 
 
-def ggbet_rejects(snapshots: DataFrame) -> DataFrame:
-    """Governed records without an ``X`` between two teams, and pages without the menu end."""
-    rows = governed_records(snapshots)
+def ggbet_rejects(snapshots: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """Governed records without an ``X`` between two teams, and pages without the menu end.
+
+    ``records`` are the governed records if already computed.
+    """
+    rows = governed_records(snapshots) if records is None else records
     x, _t1, team_2, *_ = markets.market_prices(F.col("tokens"), F.col("bet_type"))
     bad = (rows.where(~((x >= 1) & team_2.isNotNull()))
            .select("snapshot_id", "feed", "pos",

@@ -60,9 +60,12 @@ def labelled_cells(snapshots: DataFrame) -> DataFrame:
                        "c.price_text", "c.team", "c.format")
 
 
-def paired_rows(snapshots: DataFrame) -> DataFrame:
-    """One row per match and bookmaker of every readable section."""
-    secs = sections(snapshots).where(F.col("problem").isNull())
+def paired_rows(snapshots: DataFrame, secs: DataFrame | None = None) -> DataFrame:
+    """One row per match and bookmaker of every readable section.
+
+    ``secs`` are the pages' judged sections (see ``sections``) if already computed.
+    """
+    secs = (sections(snapshots) if secs is None else secs).where(F.col("problem").isNull())
     rows = explode_rows(secs, "pairs", "p", "snapshot_id", "feed", "captured_at", "section_no",
                         "tournament_name")
     return rows.select("snapshot_id", "feed", "captured_at", "section_no", "tournament_name",
@@ -88,16 +91,21 @@ def conform_pairs(pairs: DataFrame) -> DataFrame:
 
 def hltv_odds(snapshots: DataFrame) -> DataFrame:
     """Odds per match and visible bookmaker from grid pages."""
-    rows = paired_rows(snapshots)
+    return odds_of_sections(sections(snapshots))
+
+
+def odds_of_sections(secs: DataFrame) -> DataFrame:
+    """Odds rows of already judged grid sections (see ``sections``)."""
+    rows = paired_rows(None, secs)
     rows = rows.withColumns({"price_1": price_or_missing(F.col("price_1_text")),
                              "price_2": price_or_missing(F.col("price_2_text"))})
     return conform_pairs(rows)
 
 
-def hltv_rejects(snapshots: DataFrame) -> DataFrame:
+def hltv_rejects(snapshots: DataFrame, secs: DataFrame | None = None) -> DataFrame:
     """Sections that cannot be read: no visible bookmaker, too few teams or formats,
-    or an unpaired cell."""
-    secs = sections(snapshots).where(F.col("problem").isNotNull())
+    or an unpaired cell. ``secs`` are the judged sections if already computed."""
+    secs = (sections(snapshots) if secs is None else secs).where(F.col("problem").isNotNull())
     return secs.select(F.col("snapshot_id").cast("long"), "feed",
                        F.col("section_no").cast("int").alias("pos"),
                        F.col("problem").alias("reason"),

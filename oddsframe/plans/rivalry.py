@@ -44,8 +44,12 @@ def anchor_records(snapshots: DataFrame, absolute_dates: bool = False) -> DataFr
 
 def usable_records(snapshots: DataFrame, absolute_dates: bool = False) -> DataFrame:
     """Anchor records with every offset present and a day label."""
-    return (anchor_records(snapshots, absolute_dates)
-            .where(F.col("complete") & F.col("day").isNotNull()).drop("complete"))
+    return usable(anchor_records(snapshots, absolute_dates))
+
+
+def usable(anchors: DataFrame) -> DataFrame:
+    """The gathered records with every offset present and a day label."""
+    return anchors.where(F.col("complete") & F.col("day").isNotNull()).drop("complete")
 
 
 def match_time(zero_seconds: bool = False):
@@ -62,7 +66,12 @@ def rivalry_odds(snapshots: DataFrame, absolute_dates: bool = False,
     ``absolute_dates`` lets long date labels set the day; ``zero_seconds``
     puts match times on whole minutes.
     """
-    rows = usable_records(snapshots, absolute_dates)
+    return odds_of_anchors(anchor_records(snapshots, absolute_dates), zero_seconds)
+
+
+def odds_of_anchors(anchors: DataFrame, zero_seconds: bool = False) -> DataFrame:
+    """Odds rows of already gathered ``VS`` records (see ``anchor_records``)."""
+    rows = usable(anchors)
     return conform_odds(
         rows, team_1=F.col("team_1"), team_2=F.col("team_2"),
         odds_1=price_or_missing(F.col("odds_1")), odds_2=price_or_missing(F.col("odds_2")),
@@ -70,14 +79,18 @@ def rivalry_odds(snapshots: DataFrame, absolute_dates: bool = False,
         tournament=F.col("tournament"), source="rivalry")
 
 
-def rivalry_rejects(snapshots: DataFrame, absolute_dates: bool = False) -> DataFrame:
-    """Pages missing the title or footer, and ``VS`` records without a day or a field."""
+def rivalry_rejects(snapshots: DataFrame, absolute_dates: bool = False,
+                    anchors: DataFrame | None = None) -> DataFrame:
+    """Pages missing the title or footer, and ``VS`` records without a day or a field.
+
+    ``anchors`` are the gathered ``VS`` records if already computed.
+    """
     pages = rivalry_pages(snapshots)
     no_markers = (pages.where(~F.col("has_markers"))
                   .select("snapshot_id", "feed", F.lit(None).cast("int").alias("pos"),
                           F.lit("page without title or footer line").alias("reason"),
                           F.lit(None).cast("string").alias("raw")))
-    recs = anchor_records(snapshots, absolute_dates)
+    recs = anchor_records(snapshots, absolute_dates) if anchors is None else anchors
     bad = (recs.where(~F.col("complete") | F.col("day").isNull())
            .select("snapshot_id", "feed", "pos",
                    F.when(~F.col("complete"), F.lit("field outside the page"))
