@@ -46,4 +46,7 @@ ORACLES: dict[str, str] = {
     "read_snapshots": _sql("sources/read_snapshots.sql"),
     "egb_odds": _sql("plans/egb_odds.sql").replace("{records_upto}", "len(b) - 1"),
     "egb_odds_keep_last": _sql("plans/egb_odds.sql").replace("{records_upto}", "len(b)"),
+    "rivalry_odds": _sql("plans/rivalry_odds.sql").replace(
+        "{seconds}", "CAST(second(captured_at AT TIME ZONE 'UTC') AS BIGINT)"),
+    "rivalry_odds_zero_seconds": _sql("plans/rivalry_odds.sql").replace("{seconds}", "0"),
 }
