@@ -49,4 +49,7 @@ ORACLES: dict[str, str] = {
     "rivalry_odds": _sql("plans/rivalry_odds.sql").replace(
         "{seconds}", "CAST(second(captured_at AT TIME ZONE 'UTC') AS BIGINT)"),
     "rivalry_odds_zero_seconds": _sql("plans/rivalry_odds.sql").replace("{seconds}", "0"),
+    "ggbet_odds": _sql("plans/ggbet_odds.sql").replace("{year}", "2019"),
+    "ggbet_odds_capture_year": _sql("plans/ggbet_odds.sql").replace(
+        "{year}", "year(captured_at AT TIME ZONE 'UTC')"),
 }
