@@ -24,7 +24,9 @@ from __future__ import annotations
 
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,6 +43,10 @@ ELEMENT = T.StructType([
     T.StructField("first_child_text", T.StringType()),
 ])
 
+# Markup parsed per output batch: bounds the parsed elements a Python worker
+# holds at once, whatever the number of rows Spark sends in one Arrow batch.
+MAX_MARKUP_BYTES = 32 * 1024 * 1024
+
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SKIP = frozenset(("script", "style"))
 _BLOCK = frozenset((
@@ -278,23 +284,49 @@ def select_elements(df: DataFrame, columns: dict[str, list[str]], drop: bool = T
     arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in fields])
     sel_by_col = {k: list(v) for k, v in columns.items()}
 
+    def parse_slice(batch):
+        data = {name: batch.column(name) for name in keep}
+        for name, sels in sel_by_col.items():
+            values = batch.column(name).to_pylist()
+            if is_array[name]:
+                parsed = [None if v is None else [select(h, sels) for h in v] for v in values]
+            else:
+                parsed = [select(h, sels) for h in values]
+            data[f"{name}_elements"] = pa.array(
+                parsed, type=arrow_schema.field(f"{name}_elements").type)
+        return pa.RecordBatch.from_arrays([data[f.name] for f in arrow_schema],
+                                          schema=arrow_schema)
+
     def parse(batches):
         for batch in batches:
-            data = {name: batch.column(name) for name in keep}
-            for name, sels in sel_by_col.items():
-                values = batch.column(name).to_pylist()
-                if is_array[name]:
-                    parsed = [None if v is None else [select(h, sels) for h in v] for v in values]
-                else:
-                    parsed = [select(h, sels) for h in values]
-                data[f"{name}_elements"] = pa.array(
-                    parsed, type=arrow_schema.field(f"{name}_elements").type)
-            yield pa.RecordBatch.from_arrays([data[f.name] for f in arrow_schema],
-                                             schema=arrow_schema)
+            for piece in _slices(batch, list(sel_by_col), MAX_MARKUP_BYTES):
+                yield parse_slice(piece)
 
     return df.mapInArrow(parse, out_schema)
 
 
+def _slices(batch: pa.RecordBatch, columns: list[str], max_bytes: int):
+    """Consecutive row slices of ``batch`` holding at most ``max_bytes`` of the
+    markup ``columns`` each (a single larger row is a slice of its own)."""
+    sizes = np.zeros(batch.num_rows, dtype=np.int64)
+    for name in columns:
+        col = batch.column(name)
+        if pa.types.is_list(col.type) or pa.types.is_large_list(col.type):
+            lens = pc.fill_null(pc.binary_length(pc.list_flatten(col)), 0).to_numpy()
+            parents = pc.list_parent_indices(col).to_numpy()
+            sizes += np.bincount(parents, weights=lens, minlength=batch.num_rows).astype(np.int64)
+        else:
+            sizes += pc.fill_null(pc.binary_length(col), 0).to_numpy()
+    start, total = 0, 0
+    for i, size in enumerate(sizes.tolist()):
+        if i > start and total + size > max_bytes:
+            yield batch.slice(start, i - start)
+            start, total = i, 0
+        total += size
+    if batch.num_rows > start or batch.num_rows == 0:
+        yield batch.slice(start, batch.num_rows - start)
+
+
 def extract_elements(snapshots: DataFrame, selectors: list[str]) -> DataFrame:
     """The elements of each page's HTML chosen by ``selectors``, one row each.
 
