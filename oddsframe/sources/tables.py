@@ -54,6 +54,23 @@ def read_odds_csv_lines(spark: SparkSession, path: str, fmt: str = "parquet") ->
     return _read(spark, path, schemas.ODDS_CSV_LINES, fmt)
 
 
+def spread_small(df: DataFrame, key: str = "snapshot_id") -> DataFrame:
+    """Spread a small input over the cluster's cores; leave a large one as scanned.
+
+    Pages are parsed inside their rows, so the scan's splits set the
+    parallelism of all the parsing downstream. A small table (a single
+    Parquet row group, a micro-batch of a few files) scans as fewer splits
+    than there are cores and would be parsed by a few tasks. Such an input is
+    hash-partitioned on ``key`` (deterministic on retry, no skew for a capture
+    id); an input with at least as many splits as cores is returned unchanged,
+    so large scans add no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def read_loose_pages(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """Pages saved as loose HTML files, one file per page.
 
@@ -70,7 +87,11 @@ def read_loose_pages(spark: SparkSession, path: str, feed: str) -> DataFrame:
 
 
 class Tables:
-    """The input tables of one folder, each read with its declared schema."""
+    """The input tables of one folder, each read with its declared schema.
+
+    Captured pages and recorded elements are spread over the cores when
+    their scan is small (see ``spread_small``).
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
@@ -80,10 +101,10 @@ class Tables:
         return table_path(self.tables_dir, name)
 
     def snapshots(self, feed: str | None = None) -> DataFrame:
-        return read_snapshots(self.spark, self.path("snapshots"), feed=feed)
+        return spread_small(read_snapshots(self.spark, self.path("snapshots"), feed=feed))
 
     def elements(self) -> DataFrame:
-        return read_elements(self.spark, self.path("elements"))
+        return spread_small(read_elements(self.spark, self.path("elements")))
 
     def results_store(self) -> DataFrame:
         return read_results_store(self.spark, self.path("results_store"))
