@@ -26,6 +26,53 @@ def _merged(updates: str) -> str:
     return _sql("plans/merged_results.sql").replace("{updates}", body)
 
 
+def _stages(rel: str) -> str:
+    """The common table expressions of a job's SQL: everything before ``-- result``."""
+    return _sql(rel).split("\n-- result\n")[0]
+
+
+# Step-level results stated over the stages of the ggbet and rivalry SQL.
+GGBET_RECORDS = "SELECT snapshot_id, CAST(record_no AS INTEGER) AS record_no, r AS tokens FROM records"
+GGBET_HEADINGS = """SELECT snapshot_id, CAST(record_no AS INTEGER) AS record_no, is_heading,
+       CASE WHEN is_heading THEN cands[1] END AS tournament_name FROM headed"""
+GGBET_MARKETS = """SELECT snapshot_id, CAST(record_no AS INTEGER) AS record_no, own_type AS bet_type
+FROM described"""
+GGBET_GOVERNED = """SELECT snapshot_id, CAST(record_no AS INTEGER) AS record_no, tournament_name, bet_type
+FROM governed WHERE tournament_name IS NOT NULL"""
+GGBET_MARKET_PRICES = """SELECT snapshot_id, CAST(record_no AS INTEGER) AS record_no, team_1, team_2,
+       CASE WHEN ok THEN v1 ELSE -1 END AS team_1_winner_odds,
+       CASE WHEN ok THEN v2 ELSE -1 END AS team_2_winner_odds,
+       CASE WHEN ok AND bet_type = 'three-way' THEN vd ELSE -1 END AS draw_odds
+FROM voided"""
+GGBET_MONTH_DAY_TIMES = r"""SELECT snapshot_id, CAST(record_no AS INTEGER) AS record_no,
+       coalesce(CASE WHEN mo > 0 AND NOT (mo = 2 AND d = 29) AND hh < 24 AND mi < 60 THEN
+           CAST(epoch(try_strptime(printf('%04d-%02d-%02d %02d:%02d', 2019, mo, d, hh, mi),
+                                   '%Y-%m-%d %H:%M')) AS BIGINT) END, -1) AS match_time
+FROM (SELECT *,
+        list_position(['JAN', 'FEB', 'MAR', 'APR', 'MAY', 'JUN', 'JUL', 'AUG', 'SEP', 'OCT', 'NOV', 'DEC'],
+                      upper(regexp_extract(dt, '^([A-Za-z]{3}) (\d{1,2})$', 1))) AS mo,
+        TRY_CAST(regexp_extract(dt, '^([A-Za-z]{3}) (\d{1,2})$', 2) AS INTEGER) AS d,
+        TRY_CAST(regexp_extract(r[c], '^(\d{1,2}):(\d{1,2})$', 1) AS INTEGER) AS hh,
+        TRY_CAST(regexp_extract(r[c], '^(\d{1,2}):(\d{1,2})$', 2) AS INTEGER) AS mi
+      FROM (SELECT *, CASE WHEN c < len(r) THEN r[c + 1] END AS dt FROM cut))"""
+RIVALRY_DAYS = """SELECT snapshot_id, CAST(a + i - 1 AS INTEGER) AS pos, t[i] AS token, day FROM dated"""
+RIVALRY_ANCHORS = """SELECT snapshot_id, pos, tm AS time, tournament, format, team_1, p1 AS odds_1,
+       p2 AS odds_2, team_2, day FROM anchors"""
+RIVALRY_RELATIVE_TIMES = """SELECT snapshot_id, pos,
+       coalesce(CASE WHEN hh BETWEEN 0 AND 23 AND mi BETWEEN 0 AND 59 THEN
+           CAST(epoch(CAST(day AS TIMESTAMP)) AS BIGINT) + hh * 3600 + mi * 60
+           + CAST(second(captured_at AT TIME ZONE 'UTC') AS BIGINT) END, -1) AS match_time
+FROM fields"""
+
+
+def _ggbet(select: str) -> str:
+    return _stages("plans/ggbet_odds.sql").replace("{year}", "2019") + "\n" + select
+
+
+def _rivalry(select: str) -> str:
+    return _stages("plans/rivalry_odds.sql") + "\n" + select
+
+
 _BACKFILL = "page_offset >= 19300 AND page_offset < 48000 AND (page_offset - 19300) % 100 = 0"
 
 ORACLES: dict[str, str] = {
@@ -52,4 +99,13 @@ ORACLES: dict[str, str] = {
     "ggbet_odds": _sql("plans/ggbet_odds.sql").replace("{year}", "2019"),
     "ggbet_odds_capture_year": _sql("plans/ggbet_odds.sql").replace(
         "{year}", "year(captured_at AT TIME ZONE 'UTC')"),
+    "segment_by_terminator": _ggbet(GGBET_RECORDS),
+    "detect_group_headers": _ggbet(GGBET_HEADINGS),
+    "classify_markets": _ggbet(GGBET_MARKETS),
+    "fill_group_header": _ggbet(GGBET_GOVERNED),
+    "extract_market_prices": _ggbet(GGBET_MARKET_PRICES),
+    "resolve_match_time_month_day": _ggbet(GGBET_MONTH_DAY_TIMES),
+    "fill_day_label": _rivalry(RIVALRY_DAYS),
+    "gather_around_anchor": _rivalry(RIVALRY_ANCHORS),
+    "resolve_match_time_relative": _rivalry(RIVALRY_RELATIVE_TIMES),
 }

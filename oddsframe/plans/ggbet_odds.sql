@@ -98,6 +98,7 @@ WITH pages AS (
              AND bet_type <> 'NA') AS ok
   FROM parsed
 )
+-- result
 SELECT snapshot_id, team_1, team_2,
        CASE WHEN ok THEN v1 ELSE -1 END AS team_1_winner_odds,
        CASE WHEN ok THEN v2 ELSE -1 END AS team_2_winner_odds,

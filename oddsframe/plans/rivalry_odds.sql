@@ -11,10 +11,10 @@ WITH pages AS (
          coalesce(list_position(all_lines, 'CONNECT WITH US:'), 0) AS b
   FROM pages
 ), kept AS (
-  SELECT snapshot_id, captured_at, all_lines[a + 1:b - 1] AS t
+  SELECT snapshot_id, captured_at, a, all_lines[a + 1:b - 1] AS t
   FROM marked WHERE a > 0 AND b > a + 1
 ), lines AS (
-  SELECT snapshot_id, captured_at, t, unnest(range(1, len(t) + 1)) AS i FROM kept
+  SELECT snapshot_id, captured_at, a, t, unnest(range(1, len(t) + 1)) AS i FROM kept
 ), dated AS (
   SELECT *,
          last_value(CASE WHEN t[i] = 'Today' THEN CAST(captured_at AT TIME ZONE 'UTC' AS DATE)
@@ -24,8 +24,8 @@ WITH pages AS (
                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS day
   FROM lines
 ), anchors AS (
-  SELECT snapshot_id, captured_at, day,
-         t[i - 5] AS tm, t[i - 4] AS tournament, t[i - 2] AS team_1, t[i - 1] AS p1,
+  SELECT snapshot_id, captured_at, day, CAST(a + i - 1 AS INTEGER) AS pos,
+         t[i - 5] AS tm, t[i - 4] AS tournament, t[i - 3] AS format, t[i - 2] AS team_1, t[i - 1] AS p1,
          t[i + 1] AS p2, t[i + 2] AS team_2,
          left(t[i - 5], greatest(length(t[i - 5]) - 4, 0)) AS clock
   FROM dated
@@ -36,6 +36,7 @@ WITH pages AS (
          TRY_CAST(regexp_extract(clock, '^(\d+):(\d+)$', 2) AS BIGINT) AS mi
   FROM anchors
 )
+-- result
 SELECT snapshot_id, team_1, team_2,
        CASE WHEN regexp_full_match(regexp_replace(p1, '\s', '', 'g'), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
             THEN CAST(regexp_replace(p1, '\s', '', 'g') AS DOUBLE) ELSE -1 END AS team_1_winner_odds,
