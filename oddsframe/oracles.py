@@ -65,6 +65,34 @@ RIVALRY_RELATIVE_TIMES = """SELECT snapshot_id, pos,
 FROM fields"""
 
 
+EGB_RECORDS = "SELECT snapshot_id, CAST(k - 1 AS INTEGER) AS record_no, r AS tokens FROM rows"
+EGB_FIELDS = """SELECT snapshot_id, CAST(k - 1 AS INTEGER) AS record_no, dt AS date, tm AS time,
+       tournament, team_1, p1 AS odds_1, team_2, p2 AS odds_2 FROM fields"""
+EGB_PRICES = r"""SELECT snapshot_id, CAST(k - 1 AS INTEGER) AS record_no,
+       CASE WHEN regexp_full_match(regexp_replace(p1, '\s', '', 'g'), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+            THEN CAST(regexp_replace(p1, '\s', '', 'g') AS DOUBLE) END AS odds_1,
+       CASE WHEN regexp_full_match(regexp_replace(p2, '\s', '', 'g'), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+            THEN CAST(regexp_replace(p2, '\s', '', 'g') AS DOUBLE) END AS odds_2
+FROM fields"""
+EGB_DAY_MONTH_TIMES = """SELECT snapshot_id, CAST(k - 1 AS INTEGER) AS record_no,
+       coalesce(CASE WHEN NOT (mo = 2 AND d = 29) AND hh < 24 AND mi < 60 THEN
+           CAST(epoch(try_strptime(printf('%04d-%02d-%02d %02d:%02d', y, mo, d, hh, mi),
+                                   '%Y-%m-%d %H:%M')) AS BIGINT) END, -1) AS match_time
+FROM fields"""
+# Lines 6 to 215 of each egb page cut into consecutive groups of seven.
+EGB_FIXED_WIDTH = """WITH span AS (
+  SELECT snapshot_id, string_split(text, chr(10))[7:216] AS t
+  FROM snapshots WHERE feed = 'egb' AND text IS NOT NULL
+), groups AS (
+  SELECT snapshot_id, t, unnest(range(0, len(t) // 7)) AS g FROM span
+)
+SELECT snapshot_id, CAST(g AS INTEGER) AS record_no, t[g * 7 + 1:g * 7 + 7] AS tokens FROM groups"""
+
+
+def _egb(select: str) -> str:
+    return _stages("plans/egb_odds.sql").replace("{records_upto}", "len(b) - 1") + "\n" + select
+
+
 def _ggbet(select: str) -> str:
     return _stages("plans/ggbet_odds.sql").replace("{year}", "2019") + "\n" + select
 
@@ -99,6 +127,11 @@ ORACLES: dict[str, str] = {
     "ggbet_odds": _sql("plans/ggbet_odds.sql").replace("{year}", "2019"),
     "ggbet_odds_capture_year": _sql("plans/ggbet_odds.sql").replace(
         "{year}", "year(captured_at AT TIME ZONE 'UTC')"),
+    "segment_by_anchor": _egb(EGB_RECORDS),
+    "records_to_columns": _egb(EGB_FIELDS),
+    "coerce_prices": _egb(EGB_PRICES),
+    "resolve_match_time_day_month": _egb(EGB_DAY_MONTH_TIMES),
+    "segment_fixed_width": EGB_FIXED_WIDTH,
     "segment_by_terminator": _ggbet(GGBET_RECORDS),
     "detect_group_headers": _ggbet(GGBET_HEADINGS),
     "classify_markets": _ggbet(GGBET_MARKETS),

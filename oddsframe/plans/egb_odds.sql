@@ -18,11 +18,11 @@ WITH pages AS (
 ), recs AS (
   SELECT snapshot_id, captured_at, t, b, unnest(range(1, {records_upto} + 1)) AS k FROM bounds
 ), rows AS (
-  SELECT snapshot_id, captured_at,
+  SELECT snapshot_id, captured_at, k,
          t[b[k]:(CASE WHEN k < len(b) THEN b[k + 1] - 1 ELSE len(t) END)] AS r
   FROM recs
 ), fields AS (
-  SELECT snapshot_id, captured_at, r[1] AS dt, r[2] AS tm, r[3] AS tournament,
+  SELECT snapshot_id, captured_at, k, r[1] AS dt, r[2] AS tm, r[3] AS tournament,
          r[4] AS team_1, r[5] AS p1, r[6] AS team_2, r[7] AS p2,
          year(captured_at AT TIME ZONE 'UTC') AS y,
          TRY_CAST(regexp_extract(r[1], '^(\d{1,2})\.(\d{1,2})$', 1) AS INTEGER) AS d,
@@ -31,6 +31,7 @@ WITH pages AS (
          TRY_CAST(regexp_extract(r[2], '^(\d{1,2}):(\d{1,2})$', 2) AS INTEGER) AS mi
   FROM rows WHERE len(r) = 7
 )
+-- result
 SELECT snapshot_id, team_1, team_2,
        CASE WHEN regexp_full_match(regexp_replace(p1, '\s', '', 'g'), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
             THEN CAST(regexp_replace(p1, '\s', '', 'g') AS DOUBLE) ELSE -1 END AS team_1_winner_odds,
