@@ -1,9 +1,12 @@
 """Reference SQL (DuckDB) for the jobs whose result SQL can state exactly.
 
 Each ``.sql`` file sits beside the code of the job it checks and is named for
-what it computes; this module collects them by job name. A few files are
-templates: the keyed results of a chosen set of pages, and the merge of
-keyed updates into the stored table.
+what it computes; this module collects them by job name. Some files are
+templates: the keyed results of a chosen set of pages, the merge of keyed
+updates into the stored table, and the feed jobs with their opt-in rules
+(year placement, board order, long date labels). A feed job's SQL marks its
+final result with ``-- result``; the common table expressions before it also
+state the job's steps.
 """
 
 from __future__ import annotations
@@ -26,11 +29,6 @@ def _merged(updates: str) -> str:
     return _sql("plans/merged_results.sql").replace("{updates}", body)
 
 
-def _stages(rel: str) -> str:
-    """The common table expressions of a job's SQL: everything before ``-- result``."""
-    return _sql(rel).split("\n-- result\n")[0]
-
-
 # Step-level results stated over the stages of the ggbet and rivalry SQL.
 GGBET_RECORDS = "SELECT snapshot_id, CAST(record_no AS INTEGER) AS record_no, r AS tokens FROM records"
 GGBET_HEADINGS = """SELECT snapshot_id, CAST(record_no AS INTEGER) AS record_no, is_heading,
@@ -89,16 +87,63 @@ EGB_FIXED_WIDTH = """WITH span AS (
 SELECT snapshot_id, CAST(g AS INTEGER) AS record_no, t[g * 7 + 1:g * 7 + 7] AS tokens FROM groups"""
 
 
+# Match time in the year ``y`` (29 February never parses, as in the historical parser).
+FIXED_YEAR_TIME = """coalesce(CASE WHEN mo > 0 AND NOT (mo = 2 AND d = 29) AND hh < 24 AND mi < 60 THEN
+           CAST(epoch(try_strptime(printf('%04d-%02d-%02d %02d:%02d', y, mo, d, hh, mi),
+                                   '%Y-%m-%d %H:%M')) AS BIGINT) END, -1)"""
+
+# Match time in whichever of y + 1, y, y - 1 lies closest to the capture; ties
+# go to the later year; a date that no candidate year has gives -1.
+NEAREST_YEAR_TIME = """coalesce((
+  SELECT c FROM (VALUES
+    (CAST(epoch(try_strptime(printf('%04d-%02d-%02d %02d:%02d', y + 1, mo, d, hh, mi),
+                             '%Y-%m-%d %H:%M')) AS BIGINT), 0),
+    (CAST(epoch(try_strptime(printf('%04d-%02d-%02d %02d:%02d', y, mo, d, hh, mi),
+                             '%Y-%m-%d %H:%M')) AS BIGINT), 1),
+    (CAST(epoch(try_strptime(printf('%04d-%02d-%02d %02d:%02d', y - 1, mo, d, hh, mi),
+                             '%Y-%m-%d %H:%M')) AS BIGINT), 2)) AS v(c, o)
+  WHERE c IS NOT NULL
+  ORDER BY abs(c * 1000000 - epoch_us(captured_at)), o LIMIT 1), -1)"""
+
+CAPTURE_YEAR = "year(captured_at AT TIME ZONE 'UTC')"
+CAPTURE_SECONDS = "CAST(second(captured_at AT TIME ZONE 'UTC') AS BIGINT)"
+
+
+def _egb_sql(records_upto: str = "len(b) - 1", match_time: str = FIXED_YEAR_TIME) -> str:
+    return (_sql("plans/egb_odds.sql").replace("{records_upto}", records_upto)
+            .replace("{match_time}", match_time))
+
+
+def _ggbet_sql(year: str = "2019", match_time: str = FIXED_YEAR_TIME, team_2_at: int = 3,
+               draw_at: int = 4) -> str:
+    return (_sql("plans/ggbet_odds.sql").replace("{year}", year)
+            .replace("{match_time}", match_time).replace("{team_2_at}", str(team_2_at))
+            .replace("{draw_at}", str(draw_at)))
+
+
+def _rivalry_sql(seconds: str = CAPTURE_SECONDS, long_dates: str = "FALSE") -> str:
+    return (_sql("plans/rivalry_odds.sql").replace("{seconds}", seconds)
+            .replace("{long_dates}", long_dates))
+
+
+def _stages_of(sql: str) -> str:
+    return sql.split("\n-- result\n")[0]
+
+
 def _egb(select: str) -> str:
-    return _stages("plans/egb_odds.sql").replace("{records_upto}", "len(b) - 1") + "\n" + select
+    return _stages_of(_egb_sql()) + "\n" + select
 
 
 def _ggbet(select: str) -> str:
-    return _stages("plans/ggbet_odds.sql").replace("{year}", "2019") + "\n" + select
+    return _stages_of(_ggbet_sql()) + "\n" + select
 
 
 def _rivalry(select: str) -> str:
-    return _stages("plans/rivalry_odds.sql") + "\n" + select
+    return _stages_of(_rivalry_sql()) + "\n" + select
+
+
+RIVALRY_LONG_DATES = """SELECT snapshot_id, CAST(a + i - 1 AS INTEGER) AS pos, t[i] AS token,
+       long_date AS label_date FROM labelled WHERE long_date IS NOT NULL"""
 
 
 _BACKFILL = "page_offset >= 19300 AND page_offset < 48000 AND (page_offset - 19300) % 100 = 0"
@@ -119,14 +164,17 @@ ORACLES: dict[str, str] = {
     "backfill_results": _merged(_keyed(_BACKFILL)),
     "backfill_missing_pages": _sql("plans/backfill_missing_pages.sql"),
     "read_snapshots": _sql("sources/read_snapshots.sql"),
-    "egb_odds": _sql("plans/egb_odds.sql").replace("{records_upto}", "len(b) - 1"),
-    "egb_odds_keep_last": _sql("plans/egb_odds.sql").replace("{records_upto}", "len(b)"),
-    "rivalry_odds": _sql("plans/rivalry_odds.sql").replace(
-        "{seconds}", "CAST(second(captured_at AT TIME ZONE 'UTC') AS BIGINT)"),
-    "rivalry_odds_zero_seconds": _sql("plans/rivalry_odds.sql").replace("{seconds}", "0"),
-    "ggbet_odds": _sql("plans/ggbet_odds.sql").replace("{year}", "2019"),
-    "ggbet_odds_capture_year": _sql("plans/ggbet_odds.sql").replace(
-        "{year}", "year(captured_at AT TIME ZONE 'UTC')"),
+    "egb_odds": _egb_sql(),
+    "egb_odds_keep_last": _egb_sql(records_upto="len(b)"),
+    "egb_odds_nearest_year": _egb_sql(match_time=NEAREST_YEAR_TIME),
+    "rivalry_odds": _rivalry_sql(),
+    "rivalry_odds_zero_seconds": _rivalry_sql(seconds="0"),
+    "rivalry_odds_absolute_dates": _rivalry_sql(long_dates="TRUE"),
+    "resolve_match_time_long_date": _rivalry(RIVALRY_LONG_DATES),
+    "ggbet_odds": _ggbet_sql(),
+    "ggbet_odds_capture_year": _ggbet_sql(year=CAPTURE_YEAR),
+    "ggbet_odds_nearest_year": _ggbet_sql(year=CAPTURE_YEAR, match_time=NEAREST_YEAR_TIME),
+    "ggbet_odds_draw_second": _ggbet_sql(team_2_at=4, draw_at=3),
     "segment_by_anchor": _egb(EGB_RECORDS),
     "records_to_columns": _egb(EGB_FIELDS),
     "coerce_prices": _egb(EGB_PRICES),

@@ -1,5 +1,7 @@
 -- egb winner odds: seven-line records after the six header lines; a record starts
--- at 'Live!' or one line before a clock; records 1..{records_upto} of each page.
+-- at 'Live!' or one line before a clock; all records but each page's last, unless
+-- the last is kept.
+-- The match time rule places day mo-d, hh:mi in a year; y is the capture's year.
 WITH pages AS (
   SELECT snapshot_id, captured_at, string_split(text, chr(10)) AS all_lines
   FROM snapshots
@@ -39,8 +41,6 @@ SELECT snapshot_id, team_1, team_2,
             THEN CAST(regexp_replace(p2, '\s', '', 'g') AS DOUBLE) ELSE -1 END AS team_2_winner_odds,
        CAST(-1 AS DOUBLE) AS draw_odds, 'winner' AS bet_type,
        CAST(epoch(captured_at) AS BIGINT) AS scrape_time,
-       coalesce(CASE WHEN NOT (mo = 2 AND d = 29) AND hh < 24 AND mi < 60 THEN
-           CAST(epoch(try_strptime(printf('%04d-%02d-%02d %02d:%02d', y, mo, d, hh, mi),
-                                   '%Y-%m-%d %H:%M')) AS BIGINT) END, -1) AS match_time,
+       {match_time} AS match_time,
        tournament AS tournament_name, 'egb' AS source
 FROM fields

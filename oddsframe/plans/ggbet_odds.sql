@@ -1,7 +1,8 @@
 -- ggbet odds: lines after the first 'RESULTS' cut into records that end after an
 -- Over/Under pair; headings (one distinct non-stop token before the record's
 -- clock) govern the records after them; teams around the first 'X', prices at
--- offsets set by the governing market; match time in year {year}.
+-- offsets set by the governing market (the three-way board order is a parameter);
+-- the match time rule places mo-d hh:mi in a year, starting from the year y.
 WITH pages AS (
   SELECT snapshot_id, captured_at, string_split(text, chr(10)) AS all_lines
   FROM snapshots
@@ -72,10 +73,10 @@ WITH pages AS (
          CASE WHEN bet_type = 'three-way' THEN r[coalesce(x2, x1) + 2]
               WHEN bet_type = 'winner' AND w > 0 THEN r[w + 1]
               WHEN bet_type = 'winner' THEN r[x1 + 2] END AS p1,
-         CASE WHEN bet_type = 'three-way' THEN r[coalesce(x2, x1) + 3]
+         CASE WHEN bet_type = 'three-way' THEN r[coalesce(x2, x1) + {team_2_at}]
               WHEN bet_type = 'winner' AND w > 0 THEN r[w + 2]
               WHEN bet_type = 'winner' THEN r[x1 + 3] END AS p2,
-         CASE WHEN bet_type = 'three-way' THEN r[coalesce(x2, x1) + 4] END AS pd,
+         CASE WHEN bet_type = 'three-way' THEN r[coalesce(x2, x1) + {draw_at}] END AS pd,
          r[c] AS tm, CASE WHEN c < len(r) THEN r[c + 1] END AS dt
   FROM anchored WHERE x1 >= 2 AND x1 + 1 <= len(r)
 ), parsed AS (
@@ -104,8 +105,6 @@ SELECT snapshot_id, team_1, team_2,
        CASE WHEN ok THEN v2 ELSE -1 END AS team_2_winner_odds,
        CASE WHEN ok AND bet_type = 'three-way' THEN vd ELSE -1 END AS draw_odds,
        bet_type, CAST(epoch(captured_at) AS BIGINT) AS scrape_time,
-       coalesce(CASE WHEN mo > 0 AND NOT (mo = 2 AND d = 29) AND hh < 24 AND mi < 60 THEN
-           CAST(epoch(try_strptime(printf('%04d-%02d-%02d %02d:%02d', y, mo, d, hh, mi),
-                                   '%Y-%m-%d %H:%M')) AS BIGINT) END, -1) AS match_time,
+       {match_time} AS match_time,
        tournament_name, 'ggbet' AS source
 FROM voided

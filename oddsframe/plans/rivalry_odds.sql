@@ -1,6 +1,7 @@
 -- rivalry winner odds: lines strictly between the first title line and the first
 -- footer line; one row per 'VS' with fields at fixed offsets, dated by the latest
--- 'Today' or 'Tomorrow' before it; {seconds} are added to the match minute.
+-- 'Today' or 'Tomorrow' (and, when enabled, a long date label) before it; the
+-- chosen seconds are added to the match minute.
 WITH pages AS (
   SELECT snapshot_id, captured_at, string_split(text, chr(10)) AS all_lines
   FROM snapshots
@@ -15,14 +16,25 @@ WITH pages AS (
   FROM marked WHERE a > 0 AND b > a + 1
 ), lines AS (
   SELECT snapshot_id, captured_at, a, t, unnest(range(1, len(t) + 1)) AS i FROM kept
+), labelled AS (
+  SELECT *,
+         CAST(try_strptime(printf('%04d-%02d-%02d',
+             TRY_CAST(regexp_extract(t[i], '^([A-Z][a-z]+) (\d{1,2})(st|nd|rd|th), (\d{4})$', 4) AS INTEGER),
+             list_position(['January', 'February', 'March', 'April', 'May', 'June', 'July', 'August',
+                            'September', 'October', 'November', 'December'],
+                           regexp_extract(t[i], '^([A-Z][a-z]+) (\d{1,2})(st|nd|rd|th), (\d{4})$', 1)),
+             TRY_CAST(regexp_extract(t[i], '^([A-Z][a-z]+) (\d{1,2})(st|nd|rd|th), (\d{4})$', 2) AS INTEGER)),
+           '%Y-%m-%d') AS DATE) AS long_date
+  FROM lines
 ), dated AS (
   SELECT *,
          last_value(CASE WHEN t[i] = 'Today' THEN CAST(captured_at AT TIME ZONE 'UTC' AS DATE)
                          WHEN t[i] = 'Tomorrow' THEN CAST(captured_at AT TIME ZONE 'UTC' AS DATE) + 1
+                         WHEN {long_dates} THEN long_date
                     END IGNORE NULLS)
            OVER (PARTITION BY snapshot_id ORDER BY i
                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS day
-  FROM lines
+  FROM labelled
 ), anchors AS (
   SELECT snapshot_id, captured_at, day, CAST(a + i - 1 AS INTEGER) AS pos,
          t[i - 5] AS tm, t[i - 4] AS tournament, t[i - 3] AS format, t[i - 2] AS team_1, t[i - 1] AS p1,
