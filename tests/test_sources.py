@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import csv
 import os
+import re
+from collections import Counter
 
 import duckdb
+import pyarrow.parquet as pq
+import pytest
 
 from oddsframe.plans import feeds
 from oddsframe.sources import markup
@@ -66,3 +71,35 @@ def test_load_odds_history_row_count(spark, data_dir):
     got = load_odds_history(Tables(spark, os.path.join(data_dir, "sf0.01")).odds_csv_lines())
     expected = duckdb.sql(f"SELECT count(*) FROM '{path}' WHERE line_no >= 3").fetchall()[0][0]
     assert got.count() == expected
+
+
+def _csv_rows_by_hand(tables_dir):
+    """The historical odds rows read line by line with Python's csv module."""
+    number = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?")
+    lines = pq.read_table(os.path.join(tables_dir, "odds_csv_lines.parquet")).to_pylist()
+    rows = []
+    for r in lines:
+        if r["line_no"] < 3:
+            continue
+        fields = next(csv.reader([r["line"].rstrip("\r")]), [])
+
+        def text(i):
+            return fields[i] if i < len(fields) and fields[i] != "" else None
+
+        def price(i):
+            s = re.sub(r"\s+", "", text(i) or "")
+            return float(s) if number.fullmatch(s) else None
+
+        rows.append((r["file_name"], r["line_no"], *[text(i) for i in (0, 1, 2, 8, 9, 12)],
+                     *[price(i) for i in (23, 24, 25, 27, 28, 29)]))
+    return Counter(rows)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_load_odds_history_equals_a_line_by_line_reading(spark, data_dir, folder):
+    tables_dir = os.path.join(data_dir, folder)
+    got = Counter(tuple(r) for r in
+                  load_odds_history(Tables(spark, tables_dir).odds_csv_lines()).collect())
+    want = _csv_rows_by_hand(tables_dir)
+    missing, extra = want - got, got - want
+    assert not missing and not extra, (list(missing)[:2], list(extra)[:2])
