@@ -17,8 +17,6 @@ from oddsframe.functions.patterns import (CLOCK, GGBET_HEADING_STOPWORDS, GGBET_
 from oddsframe.functions.prices import is_number, squeeze
 
 
-
-
 def cut_index(tokens: Column) -> Column:
     """Where a record's tournament text ends: the first clock token, else the
     first token containing ``TODAY``, else the last token."""
@@ -92,50 +90,57 @@ def _nth_equal(tokens: Column, value: str, after: Column) -> Column:
     return F.when(p > 0, after + p).otherwise(F.lit(-1))
 
 
-def market_prices(tokens: Column, bet_type: Column, draw_second: bool = False):
-    """Teams, the three price tokens and a validity flag for one record row.
+def with_market_prices(rows: DataFrame, tokens: str = "tokens", bet_type: str = "bet_type",
+                       draw_second: bool = False) -> DataFrame:
+    """Add teams and prices read at the offsets of each record's market.
 
-    Returns ``(x, team_1, team_2, p1, p2, draw)`` where ``x`` is the position
-    of the first ``X`` (-1 when there is none) and the prices are text, or a
-    -1 literal where the market has no such price.
+    Adds ``x`` (position of the first ``X``, -1 when there is none),
+    ``team_1`` and ``team_2`` (its neighbours), the price texts ``p1``, ``p2``
+    and ``p_draw`` (a -1 literal where the market has no such price), and
+    ``team_1_winner_odds``, ``team_2_winner_odds`` and ``draw_odds``: doubles,
+    all three -1 when any price is not a number. Three-way boards are read as
+    home, away, draw, or home, draw, away with ``draw_second``.
+
+    Positions, texts and the validity flag are projected in stages, so each
+    is computed once per record and the expressions stay small.
     """
-    x1 = (F.array_position(tokens, GGBET_VERSUS) - 1).cast("int")
-    x2 = _nth_equal(tokens, GGBET_VERSUS, x1)
-    w = (F.array_position(tokens, GGBET_WINNER) - 1).cast("int")
-    anchor = F.when(x2 >= 0, x2).otherwise(x1)
+    toks, kind = F.col(tokens), F.col(bet_type)
+    x1 = (F.array_position(toks, GGBET_VERSUS) - 1).cast("int")
+    rows = rows.select("*", x1.alias("x"),
+                       (F.array_position(toks, GGBET_WINNER) - 1).cast("int").alias("_w"))
+    x, w = F.col("x"), F.col("_w")
+    rows = rows.select("*", _nth_equal(toks, GGBET_VERSUS, x).alias("_x2"))
+    anchor = F.when(F.col("_x2") >= 0, F.col("_x2")).otherwise(x)
     missing = F.lit(str(MISSING))
 
     def at(i):
-        return F.when(i >= 0, F.get(tokens, i))
+        return F.when(i >= 0, F.get(toks, i))
 
-    three = bet_type == "three-way"
-    winner = bet_type == "winner"
+    three = kind == "three-way"
+    winner = kind == "winner"
     if draw_second:
         t1, dr, t2 = anchor + 2, anchor + 3, anchor + 4
     else:
         t1, t2, dr = anchor + 2, anchor + 3, anchor + 4
-    p1 = (F.when(three, at(F.when(x1 >= 0, t1)))
-          .when(winner & (w >= 0), at(w + 1))
-          .when(winner, at(F.when(x1 >= 0, x1 + 2)))
-          .otherwise(missing))
-    p2 = (F.when(three, at(F.when(x1 >= 0, t2)))
-          .when(winner & (w >= 0), at(w + 2))
-          .when(winner, at(F.when(x1 >= 0, x1 + 3)))
-          .otherwise(missing))
-    draw = F.when(three, at(F.when(x1 >= 0, dr))).otherwise(missing)
-    team_1 = F.when(x1 >= 1, F.get(tokens, x1 - 1))
-    team_2 = F.when(x1 >= 0, F.get(tokens, x1 + 1))
-    return x1, team_1, team_2, p1, p2, draw
-
-
-def prices_all_or_missing(p1: Column, p2: Column, draw: Column):
-    """The three prices as doubles, or all three -1 when any is not a number."""
-    ok = is_number(p1) & is_number(p2) & is_number(draw)
+    rows = rows.select(
+        "*",
+        F.when(x >= 1, F.get(toks, x - 1)).alias("team_1"),
+        F.when(x >= 0, F.get(toks, x + 1)).alias("team_2"),
+        (F.when(three, at(F.when(x >= 0, t1))).when(winner & (w >= 0), at(w + 1))
+         .when(winner, at(F.when(x >= 0, x + 2))).otherwise(missing)).alias("p1"),
+        (F.when(three, at(F.when(x >= 0, t2))).when(winner & (w >= 0), at(w + 2))
+         .when(winner, at(F.when(x >= 0, x + 3))).otherwise(missing)).alias("p2"),
+        F.when(three, at(F.when(x >= 0, dr))).otherwise(missing).alias("p_draw"))
+    p1, p2, pd = F.col("p1"), F.col("p2"), F.col("p_draw")
+    rows = rows.select("*", (is_number(p1) & is_number(p2) & is_number(pd)).alias("_ok"))
     miss = F.lit(float(MISSING))
 
     def conv(p):
-        return F.when(ok, squeeze(p).try_cast("double")).otherwise(miss)
-    return conv(p1), conv(p2), conv(draw)
+        return F.when(F.col("_ok"), squeeze(p).try_cast("double")).otherwise(miss)
+
+    return (rows.select("*", conv(p1).alias("team_1_winner_odds"),
+                        conv(p2).alias("team_2_winner_odds"), conv(pd).alias("draw_odds"))
+            .drop("_w", "_x2", "_ok"))
 
 
 def side_market_fields(rows: DataFrame, tokens: str = "tokens") -> DataFrame:

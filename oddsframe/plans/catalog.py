@@ -166,13 +166,10 @@ def fill_group_header(spark, tables_dir):
 
 def extract_market_prices(spark, tables_dir):
     from oddsframe.operators import markets
-    rows = ggbet.governed_records(_t(spark, tables_dir).snapshots())
-    x, team_1, team_2, p1, p2, draw = markets.market_prices(F.col("tokens"), F.col("bet_type"))
-    o1, o2, od = markets.prices_all_or_missing(p1, p2, draw)
-    return (rows.where((x >= 1) & team_2.isNotNull())
-            .select("snapshot_id", F.col("record_no").cast("int"), team_1.alias("team_1"),
-                    team_2.alias("team_2"), o1.alias("team_1_winner_odds"),
-                    o2.alias("team_2_winner_odds"), od.alias("draw_odds")))
+    rows = markets.with_market_prices(ggbet.governed_records(_t(spark, tables_dir).snapshots()))
+    return (rows.where((F.col("x") >= 1) & F.col("team_2").isNotNull())
+            .select("snapshot_id", F.col("record_no").cast("int"), "team_1", "team_2",
+                    "team_1_winner_odds", "team_2_winner_odds", "draw_odds"))
 
 
 def resolve_match_time_month_day(spark, tables_dir):

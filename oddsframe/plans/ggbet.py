@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from oddsframe.functions import times
 from oddsframe.functions.arrays import explode_rows
-from oddsframe.functions.patterns import GGBET_FIXED_YEAR, GGBET_MENU_END
+from oddsframe.functions.patterns import GGBET_FIXED_YEAR, GGBET_MENU_END, GGBET_VERSUS
 from oddsframe.operators import markets
 from oddsframe.operators.conform import conform_odds
 from oddsframe.operators.lines import (page_lines, records_view, segment_by_terminator,
@@ -85,12 +85,11 @@ def ggbet_odds(snapshots: DataFrame, year: str | int = GGBET_FIXED_YEAR,
 def odds_of_records(rows: DataFrame, year: str | int = GGBET_FIXED_YEAR,
                     draw_second: bool = False) -> DataFrame:
     """Odds rows of already governed ggbet records (see ``governed_records``)."""
-    x, team_1, team_2, p1, p2, draw = markets.market_prices(
-        F.col("tokens"), F.col("bet_type"), draw_second=draw_second)
-    o1, o2, od = markets.prices_all_or_missing(p1, p2, draw)
-    rows = rows.where((x >= 1) & team_2.isNotNull())
-    return conform_odds(rows, team_1=team_1, team_2=team_2, odds_1=o1, odds_2=o2, draw=od,
-                        bet_type=F.col("bet_type"),
+    rows = markets.with_market_prices(rows, draw_second=draw_second)
+    rows = rows.where((F.col("x") >= 1) & F.col("team_2").isNotNull())
+    return conform_odds(rows, team_1=F.col("team_1"), team_2=F.col("team_2"),
+                        odds_1=F.col("team_1_winner_odds"), odds_2=F.col("team_2_winner_odds"),
+                        draw=F.col("draw_odds"), bet_type=F.col("bet_type"),
                         match_time=times.or_missing(match_time(year)),
                         tournament=F.col("tournament_name"), source="ggbet")
 
@@ -101,7 +100,8 @@ def ggbet_rejects(snapshots: DataFrame, records: DataFrame | None = None) -> Dat
     ``records`` are the governed records if already computed.
     """
     rows = governed_records(snapshots) if records is None else records
-    x, _t1, team_2, *_ = markets.market_prices(F.col("tokens"), F.col("bet_type"))
+    x = (F.array_position("tokens", GGBET_VERSUS) - 1).cast("int")
+    team_2 = F.when(x >= 0, F.get("tokens", x + 1))
     bad = (rows.where(~((x >= 1) & team_2.isNotNull()))
            .select("snapshot_id", "feed", "pos",
                    F.when(x < 0, F.lit("record without X"))
