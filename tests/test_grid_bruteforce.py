@@ -3,7 +3,8 @@
 No SQL can state the grid job (it reads markup), so this test reads every
 grid page of the sample tables with a small, separate ``html.parser``
 walker and the rules of the job, one page at a time, and compares the bag of
-odds rows with what Spark returns over the whole table.
+rows of every step (provider counts, sections, cells, labels, pairs, odds)
+with what Spark returns over the whole table.
 """
 
 from __future__ import annotations
@@ -114,12 +115,14 @@ def _price(text):
     return float(s) if NUMBER.fullmatch(s) else -1.0
 
 
-def _page_rows(snapshot_id, scrape_time, html):
+def _read_page(snapshot_id, scrape_time, html, out):
+    """Append this page's rows of every grid step to the bags in ``out``."""
     page = _walk(html)
-    n = sum(1 for _d, cls in page.tops
-            if cls is not None and "provider-cell" in cls.split() and "hidden" not in cls)
-    rows = []
-    for piece in html.split(SECTION)[1:]:
+    visible = [cls for _d, cls in page.tops
+               if cls is not None and "provider-cell" in cls.split() and "hidden" not in cls]
+    n = len(visible)
+    out["count_providers"].append((snapshot_id, n, tuple(sorted(c[27:] for c in visible))))
+    for section_no, piece in enumerate(html.split(SECTION)[1:], start=1):
         section = SECTION + piece
         w = _walk(section, ("event-header", "team-name", "bet-best-of"))
         headers = sorted(w.texts["event-header"], key=lambda e: e["order"])
@@ -129,6 +132,8 @@ def _page_rows(snapshot_id, scrape_time, html):
             tournament = "".join(first) if first is not None else None
         teams = _div_texts(w, "team-name")
         formats = _div_texts(w, "bet-best-of")
+        out["split_sections"].append((snapshot_id, section_no, tournament, tuple(teams),
+                                      tuple(formats)))
         cells = []
         for cell in section.split("/td>"):
             if "odds betting-list-odds" not in cell:
@@ -140,39 +145,56 @@ def _page_rows(snapshot_id, scrape_time, html):
             bookmaker = provider.rsplit("-", 1)[-1] if provider is not None else "Not Found"
             if "hidden" not in bookmaker:
                 cells.append((bookmaker, "".join(cw.all_text)))
-        if not cells:
-            continue
-        if n == 0:
+        out["extract_price_cells"] += [(snapshot_id, section_no, k, b, t)
+                                       for k, (b, t) in enumerate(cells)]
+        if not cells or n == 0:
             continue
         if any(k // n >= len(teams) or k // (2 * n) >= len(formats) for k in range(len(cells))):
             continue
+        out["label_price_cells"] += [(snapshot_id, section_no, k, b, t, teams[k // n],
+                                      formats[k // (2 * n)]) for k, (b, t) in enumerate(cells)]
         firsts = [k for k in range(len(cells)) if (k // n) % 2 == 0]
         if any(k + n >= len(cells) for k in firsts):
             continue
         for k in firsts:
-            rows.append((snapshot_id, teams[k // n], teams[(k + n) // n], _price(cells[k][1]),
-                         _price(cells[k + n][1]), -1.0, formats[k // (2 * n)], scrape_time, -1,
-                         tournament, cells[k][0] + " (hltv)"))
-    return rows
+            p1, p2 = _price(cells[k][1]), _price(cells[k + n][1])
+            out["pair_sides"].append((snapshot_id, section_no, k, teams[k // n],
+                                      teams[(k + n) // n], cells[k][0], formats[k // (2 * n)],
+                                      p1, p2))
+            out["hltv_odds"].append((snapshot_id, teams[k // n], teams[(k + n) // n], p1, p2,
+                                     -1.0, formats[k // (2 * n)], scrape_time, -1, tournament,
+                                     cells[k][0] + " (hltv)"))
+
+
+STEPS = ("count_providers", "split_sections", "extract_price_cells", "label_price_cells",
+         "pair_sides", "hltv_odds")
 
 
 def _expected(tables_dir):
     t = pq.read_table(os.path.join(tables_dir, "snapshots.parquet"),
                       columns=["snapshot_id", "feed", "captured_at", "html"]).to_pylist()
-    rows = []
+    out = {step: [] for step in STEPS}
     for r in t:
         if r["feed"] == "hltv" and r["html"] is not None:
-            rows += _page_rows(r["snapshot_id"], math.floor(r["captured_at"].timestamp()),
-                               r["html"])
-    return Counter(rows)
+            _read_page(r["snapshot_id"], math.floor(r["captured_at"].timestamp()), r["html"], out)
+    return {step: Counter(rows) for step, rows in out.items()}
+
+
+def _spark_rows(spark, tables_dir, step):
+    snaps = Tables(spark, tables_dir).snapshots()
+    df = {"count_providers": hltv.provider_counts, "split_sections": hltv.split_sections,
+          "extract_price_cells": hltv.price_cells, "label_price_cells": hltv.labelled_cells,
+          "pair_sides": hltv.pair_sides, "hltv_odds": hltv.hltv_odds}[step](snaps)
+    return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r)
+                   for r in df.collect())
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.01"])
-def test_grid_odds_equal_a_page_by_page_reading(spark, data_dir, folder):
+def test_grid_steps_equal_a_page_by_page_reading(spark, data_dir, folder):
     tables_dir = os.path.join(data_dir, folder)
-    got = Counter(tuple(r) for r in hltv.hltv_odds(Tables(spark, tables_dir).snapshots())
-                  .collect())
-    want = _expected(tables_dir)
-    assert sum(want.values()) > 0
-    missing, extra = want - got, got - want
-    assert not missing and not extra, (list(missing)[:3], list(extra)[:3])
+    expected = _expected(tables_dir)
+    assert sum(expected["hltv_odds"].values()) > 0
+    for step in STEPS:
+        got, want = _spark_rows(spark, tables_dir, step), expected[step]
+        missing, extra = want - got, got - want
+        assert not missing and not extra, (step, list(missing)[:2], list(extra)[:2])
