@@ -53,6 +53,36 @@ FROM (SELECT *,
         TRY_CAST(regexp_extract(r[c], '^(\d{1,2}):(\d{1,2})$', 1) AS INTEGER) AS hh,
         TRY_CAST(regexp_extract(r[c], '^(\d{1,2}):(\d{1,2})$', 2) AS INTEGER) AS mi
       FROM (SELECT *, CASE WHEN c < len(r) THEN r[c + 1] END AS dt FROM cut))"""
+# Side markets of governed records, tokens '_', 'LIVE', '' and '-' left out.
+GGBET_SIDE_MARKETS = r"""SELECT snapshot_id, tournament_name, time, date, contestants, after[1:2] AS winner_odds,
+       after[3] AS handicap_type, after[4:7] AS handicap_odds, after[8:][1] AS map_type,
+       after[8:][4] AS map_total, after[8:][5] AS map_over_odds, after[8:][6] AS map_under_odds
+FROM (
+  SELECT *,
+         CASE WHEN total_first THEN rest[1:coalesce(ni, len(rest) + 1) - 1] ELSE rest[1:wi - 1] END
+           AS contestants,
+         CASE WHEN total_first THEN rest[coalesce(ni + 2, len(rest) + 1):] ELSE rest[wi + 1:] END
+           AS after
+  FROM (
+    SELECT *, list_contains(rest[1:wi - 1], 'Total') AS total_first
+    FROM (
+      SELECT *,
+             list_filter(range(1, len(rest) + 1), lambda j: contains(rest[j], 'WINNER'))[1] AS wi,
+             list_filter(range(1, len(rest) + 1),
+                         lambda j: regexp_full_match(regexp_replace(rest[j], '\s', '', 'g'),
+                                                     '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))[1] AS ni
+      FROM (
+        SELECT snapshot_id, tournament_name, s[ti] AS time, s[ti + 1] AS date, s[ti + 2:] AS rest
+        FROM (
+          SELECT *, list_filter(range(1, len(s) + 1), lambda j: contains(s[j], ':'))[1] AS ti
+          FROM (SELECT snapshot_id, tournament_name,
+                       list_filter(r, lambda x: NOT list_contains(['_', 'LIVE', '', '-'], x)) AS s
+                FROM governed WHERE tournament_name IS NOT NULL)
+        ) WHERE ti IS NOT NULL
+      )
+    ) WHERE wi IS NOT NULL
+  )
+) WHERE date IS NOT NULL AND date <> 'TODAY' AND len(after[8:]) >= 6"""
 RIVALRY_DAYS = """SELECT snapshot_id, CAST(a + i - 1 AS INTEGER) AS pos, t[i] AS token, day FROM dated"""
 RIVALRY_ANCHORS = """SELECT snapshot_id, pos, tm AS time, tournament, format, team_1, p1 AS odds_1,
        p2 AS odds_2, team_2, day FROM anchors"""
@@ -186,6 +216,7 @@ ORACLES: dict[str, str] = {
     "fill_group_header": _ggbet(GGBET_GOVERNED),
     "extract_market_prices": _ggbet(GGBET_MARKET_PRICES),
     "resolve_match_time_month_day": _ggbet(GGBET_MONTH_DAY_TIMES),
+    "side_markets": _ggbet(GGBET_SIDE_MARKETS),
     "fill_day_label": _rivalry(RIVALRY_DAYS),
     "gather_around_anchor": _rivalry(RIVALRY_ANCHORS),
     "resolve_match_time_relative": _rivalry(RIVALRY_RELATIVE_TIMES),
