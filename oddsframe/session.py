@@ -12,12 +12,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "oddsframe",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  conf: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings these jobs expect.
 
     Adaptive execution stays on so that Spark coalesces small shuffles, turns
     joins with a small measured side into broadcasts and splits skewed
-    partitions at run time. The web UI is off.
+    partitions at run time. The web UI is off. ``conf`` adds settings such
+    as memory sizes, which only take effect when the session starts.
     """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.ui.enabled", "false")
@@ -30,6 +32,8 @@ def build_session(master: str | None = None, app_name: str = "oddsframe",
         builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
