@@ -77,7 +77,7 @@ def read_loose_pages(spark: SparkSession, path: str, feed: str) -> DataFrame:
     The capture time is the file's modification time and the id a hash of its
     path, so rereading the same files gives the same rows.
     """
-    files = (spark.read.option("wholetext", True).text(path)
+    files = (spark.read.text(path, wholetext=True)
              .select(F.col("value").alias("html"),
                      F.col("_metadata.file_path").alias("url"),
                      F.col("_metadata.file_modification_time").alias("captured_at")))

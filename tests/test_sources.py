@@ -103,3 +103,35 @@ def test_load_odds_history_equals_a_line_by_line_reading(spark, data_dir, folder
     want = _csv_rows_by_hand(tables_dir)
     missing, extra = want - got, got - want
     assert not missing and not extra, (list(missing)[:2], list(extra)[:2])
+
+
+def test_snapshots_round_trip_through_json(spark, data_dir, tmp_path):
+    from oddsframe.sources.tables import read_snapshots
+    path = os.path.join(data_dir, "sf0.001", "snapshots.parquet")
+    parquet = read_snapshots(spark, path)
+    parquet.write.json(str(tmp_path / "snapshots-json"))
+    back = read_snapshots(spark, str(tmp_path / "snapshots-json"), fmt="json")
+    assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in parquet.collect())
+
+
+def test_feed_filter_reaches_the_scan(spark, data_dir):
+    from oddsframe.sources.tables import read_snapshots
+    df = read_snapshots(spark, os.path.join(data_dir, "sf0.001", "snapshots.parquet"),
+                        feed="egb").select("snapshot_id", "text")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(feed,egb)" in plan
+    assert "html" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_loose_pages_read_with_stable_ids(spark, tmp_path):
+    from oddsframe.sources.tables import read_loose_pages
+    # Two made-up pages saved as loose files.
+    (tmp_path / "a.html").write_text("<html><div class='x'>one</div></html>")
+    (tmp_path / "b.html").write_text("<html><div class='x'>two\nlines</div></html>")
+    first = {r.url: r for r in read_loose_pages(spark, str(tmp_path), "hltv").collect()}
+    again = {r.url: r for r in read_loose_pages(spark, str(tmp_path), "hltv").collect()}
+    assert len(first) == 2
+    assert {u: r.snapshot_id for u, r in first.items()} == \
+        {u: r.snapshot_id for u, r in again.items()}
+    assert sorted(r.html for r in first.values())[1].endswith("two\nlines</div></html>")
+    assert all(r.feed == "hltv" and r.text is None for r in first.values())
