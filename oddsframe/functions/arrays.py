@@ -46,16 +46,6 @@ def segment_bounds(starts: Column, total: Column) -> Column:
             (F.coalesce(F.get(starts, k + 1), total) - s).alias("len")))
 
 
-def drop_last(arr: Column) -> Column:
-    """All elements but the last."""
-    return F.slice(arr, 1, F.greatest(F.size(arr) - 1, F.lit(0)))
-
-
-def pick(arr: Column, idx: Column) -> Column:
-    """``arr[idx]`` (zero-based), null when idx is null or out of range."""
-    return F.when(idx >= 0, F.get(arr, idx))
-
-
 def explode_rows(df, arr: str | Column, alias: str, *keep, pos: str | None = None):
     """One row per element of ``arr`` (none for a null or empty array).
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from oddsframe.functions import times
 from oddsframe.functions.arrays import explode_rows
+from oddsframe.functions.prices import coerce_prices as _coerce_prices
 from oddsframe.functions.prices import to_price
 from oddsframe.operators import lines as L
 from oddsframe.operators import results as R
@@ -132,8 +133,8 @@ def records_to_columns(spark, tables_dir):
 
 def coerce_prices(spark, tables_dir):
     rows = egb.records_to_columns(egb.egb_records(_t(spark, tables_dir).snapshots()))
-    return rows.select("snapshot_id", "record_no", to_price(F.col("odds_1")).alias("odds_1"),
-                       to_price(F.col("odds_2")).alias("odds_2"))
+    return _coerce_prices(rows.select("snapshot_id", "record_no", "odds_1", "odds_2"),
+                          ["odds_1", "odds_2"])
 
 
 def resolve_match_time_day_month(spark, tables_dir):
