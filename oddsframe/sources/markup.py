@@ -22,15 +22,21 @@ Script and style contents are never text. Entities are decoded.
 
 from __future__ import annotations
 
+import sys
 from html.parser import HTMLParser
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The parser runs in Python workers. Its functions and classes travel with the
+# task by value, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ELEMENT = T.StructType([
     T.StructField("selector", T.StringType()),
     T.StructField("pos", T.IntegerType()),
