@@ -28,15 +28,17 @@ def mean_heading_date(elements: DataFrame) -> DataFrame:
     """Each page's estimated date: the integer mean of its usable headings.
 
     Copies of a heading element count once. Pages without a usable heading
-    are absent. One shuffle on ``snapshot_id``, with a map-side partial set.
+    are absent. Copies are merged by ``(snapshot_id, pos)``, then each page's
+    sum and count are aggregated with map-side partial sums, so no page's
+    headings are ever held together.
     """
     usable = heading_times(elements).where(F.col("heading_time").isNotNull())
-    per_page = usable.groupBy("snapshot_id").agg(
-        F.collect_set(F.struct("pos", "heading_time")).alias("h"))
-    total = F.aggregate("h", F.lit(0).cast("long"), lambda acc, x: acc + x["heading_time"])
-    n = F.size("h").cast("long")
-    return per_page.select("snapshot_id", F.floor(total / n).cast("long").alias("page_time"),
-                           n.alias("n_headings"))
+    headings = usable.groupBy("snapshot_id", "pos").agg(F.max("heading_time").alias("t"))
+    per_page = headings.groupBy("snapshot_id").agg(F.sum("t").alias("total"),
+                                                   F.count(F.lit(1)).alias("n"))
+    return per_page.select("snapshot_id",
+                           F.floor(F.col("total") / F.col("n")).cast("long").alias("page_time"),
+                           F.col("n").cast("long").alias("n_headings"))
 
 
 def result_items(elements: DataFrame) -> DataFrame:
