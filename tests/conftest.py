@@ -39,8 +39,3 @@ def snapshot(spark):
         data = [(sid, feed, url, captured, html, text) for sid, feed, text, html in rows]
         return spark.createDataFrame(data, schemas.SNAPSHOTS)
     return make
-
-
-def page(spec: str) -> str:
-    """Page text from a compact spec where '|' and line breaks both end a line."""
-    return spec.strip("\n").replace("|", "\n")

@@ -5,7 +5,7 @@ All page contents here are made up for the tests.
 
 from __future__ import annotations
 
-from conftest import page
+from pagetext import page
 
 from oddsframe.plans import egb, ggbet, hltv, rivalry
 
