@@ -12,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsframe.llm import bpe, decontamination, quality_classifier, quality_rules, sharding
-from oddsframe.session import table_path
+from oddsframe.llm import (bpe, decontamination, quality_classifier, quality_rules, sharding,
+                           web_archive)
+from oddsframe.session import fresh_dir, table_path
 
 SHARDS = 8
 
@@ -75,3 +76,15 @@ def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_rules.apply_rules(documents, rules).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & F.col("rejected_by").isNull()).alias("kept"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to web archives, read them back and describe every record."""
+    pages = _read(spark, tables_dir, "pages")
+    written = web_archive.write_archives(web_archive.refer_repeats(pages),
+                                         fresh_dir(spark, "web-archive")).checkpoint()
+    kind = pages.schema["page_id"].dataType
+    records = web_archive.describe_records(web_archive.read_archives(written))
+    return records.select(
+        F.col("page_id").cast(kind), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast(kind))
