@@ -225,7 +225,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
             yield table(found)
 
     places = archives.select("archive").mapInArrow(locate, "archive string, start long, length long")
-    ranges = places.repartition("archive", F.floor(F.col("start") / RANGE_BYTES))
+    # With a stated number of partitions Spark does not merge these few bytes into one task.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = places.repartition(tasks, "archive", F.floor(F.col("start") / RANGE_BYTES))
     return ranges.sortWithinPartitions("archive", "start").mapInArrow(
         read, "page_id string, record_type string, refers_to string, url string, payload binary")
 
