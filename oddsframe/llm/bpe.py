@@ -23,7 +23,7 @@ PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
           r"|\s+(?!\S)|\s+").replace(r"\s", r"\p{White_Space}").replace(
               r"\S", r"\P{White_Space}")
 # Merged pieces remembered by a worker; when full, it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 
 def byte_letters() -> dict[str, int]:
