@@ -16,25 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from oddsframe.llm.texts import add_columns
+from oddsframe.llm.texts import add_columns, plain_words
 
 WINDOW = 10
 # The most benchmark text that one index holds. A larger benchmark is scanned
 # for in several passes, each with an index of this size.
 INDEX_BYTES = 32 << 20
 
-# A word is a run of digits, letters a-z after lower-casing A-Z, and characters
-# beyond ASCII. Other bytes separate words.
-_FOLD = bytes(c if chr(c).isdigit() and c < 128 or 97 <= c <= 122 or c >= 128
-              else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 
 
-def words(text: bytes) -> list[bytes]:
-    """The normalised words of a text in UTF-8."""
-    return text.translate(_FOLD).split()
-
-
 class WindowIndex:
     """Hash index of the word windows of benchmark items.
 
@@ -48,7 +39,7 @@ class WindowIndex:
         self.windows: dict[int, dict[bytes, set]] = {}
         for item, text in items:
             ids = np.array([self.numbers.setdefault(w, len(self.numbers) + 1)
-                            for w in words(text)], np.int32)
+                            for w in plain_words(text)], np.int32)
             length = min(window, len(ids))
             for start in range(len(ids) - length + 1 if length else 0):
                 key = ids[start:start + length].tobytes()
@@ -56,7 +47,7 @@ class WindowIndex:
 
     def scan(self, text: bytes) -> tuple[int, list[tuple[int, int]], set]:
         """Number of words, hit word ranges (end exclusive) and the items found."""
-        found = words(text)
+        found = plain_words(text)
         ids = np.fromiter(map(self.numbers.get, found, repeat(0)), np.int32, len(found))
         foreign = np.concatenate(([0], np.cumsum(ids == 0)))
         hit, items = np.zeros(len(ids) + 1, np.int64), set()

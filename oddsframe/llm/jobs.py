@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsframe.llm import (bpe, decontamination, quality_classifier, quality_rules, sharding,
-                           web_archive)
+from oddsframe.llm import (bpe, decontamination, near_duplicates, quality_classifier,
+                           quality_rules, sharding, web_archive)
 from oddsframe.session import fresh_dir, table_path
 
 SHARDS = 8
@@ -51,6 +51,11 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.size("hit_spans") > 0).alias("contaminated"))
 
 
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicates of every document, and how many it is linked to."""
+    return near_duplicates.find_near_duplicates(_read(spark, tables_dir, "documents"))
+
+
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document with the 50k byte-level vocabulary and decode it again."""
     encoder = bpe.load_encoder(spark, os.path.join(os.environ["TOKENIZER_DIR"],

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,6 +24,32 @@ def text_bytes(column) -> list[bytes]:
     return [x or b"" for x in column.cast(kind).to_pylist()]
 
 
+# What separates plain words becomes a space, and A-Z become a-z. A plain word is
+# a run of digits, letters and characters beyond ASCII.
+_PLAIN = bytes(c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128
+               else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
+
+
+def plain_words(text: bytes) -> list[bytes]:
+    """The words of a text in UTF-8, without punctuation and differences of ASCII case."""
+    return text.translate(_PLAIN).split()
+
+
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of every word, the same in every process."""
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), np.uint64)
+
+
+def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every run of ``length`` (up to all) consecutive word hashes."""
+    count = len(hashes) - length + 1
+    mixed = np.zeros(count, np.uint64)
+    for i in range(length):
+        mixed = (mixed ^ hashes[i:i + count]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+    return mixed
+
+
 def runs(texts: list[bytes]) -> Iterator[tuple[int, int]]:
     """Ranges of rows whose texts hold up to ``RUN_BYTES`` together (one row at least)."""
     start, held = 0, 0
