@@ -166,8 +166,14 @@ def decode_tokens(encoded: DataFrame, encoder) -> DataFrame:
 def token_digests(documents: DataFrame, encoder) -> DataFrame:
     """Per document: ``n_tokens`` and SHA-256 digests of its tokens and of the text decoded
     from them, to compare two encodings of a corpus without keeping either."""
-    decoded = decode_tokens(encode_texts(documents.select("doc_id", "text"), encoder)
-                            .drop("text"), encoder)
+    def round_trip(texts):
+        ids = [encoder.value.encode(t.decode()) for t in texts]
+        return [ids, [encoder.value.decode(i) for i in ids]]
+
+    # Both ways in one pass, so that a task needs one worker with one vocabulary.
+    decoded = add_columns(documents.select("doc_id", "text"), [
+        T.StructField("token_ids", T.BinaryType()), T.StructField("decoded_text", T.StringType())],
+        round_trip, drop_text=True)
     return decoded.select(
         "doc_id", F.floor(F.octet_length("token_ids") / 4).alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

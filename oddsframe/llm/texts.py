@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -13,13 +14,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 # Texts are handed to Python functions in runs of at most this many bytes, so
 # that a batch of very long texts needs no more memory than one of short ones.
-RUN_BYTES = 16 << 20
+RUN_BYTES = 4 << 20
 
 
 def text_bytes(column) -> list[bytes]:
     """The texts of an Arrow column in UTF-8; a null text is an empty one."""
-    if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
     kind = pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()
     return [x or b"" for x in column.cast(kind).to_pylist()]
 
@@ -50,16 +49,15 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return mixed
 
 
-def runs(texts: list[bytes]) -> Iterator[tuple[int, int]]:
+def runs(column) -> Iterator[tuple[int, int]]:
     """Ranges of rows whose texts hold up to ``RUN_BYTES`` together (one row at least)."""
-    start, held = 0, 0
-    for i, text in enumerate(texts):
-        if i > start and held + len(text) > RUN_BYTES:
-            yield start, i
-            start, held = i, 0
-        held += len(text)
-    if start < len(texts):
-        yield start, len(texts)
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + RUN_BYTES, "right")))
+        yield start, end
+        start = end
 
 
 def without(frame: DataFrame, names) -> DataFrame:
@@ -85,9 +83,8 @@ def add_columns(frame: DataFrame, fields: list[T.StructField],
 
     def convert(batches):
         for batch in batches:
-            texts = text_bytes(batch.column(at))
-            for start, end in runs(texts):
-                values = compute(texts[start:end])
+            for start, end in runs(batch.column(at)):
+                values = compute(text_bytes(batch.column(at).slice(start, end - start)))
                 old = [batch.column(i).slice(start, end - start) for i in order]
                 yield pa.RecordBatch.from_arrays(
                     old + [pa.array(v, t) for v, t in zip(values, new)],
