@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsframe.llm import (bpe, decontamination, near_duplicates, quality_classifier,
-                           quality_rules, sharding, web_archive)
+                           quality_rules, repeated_passages, sharding, web_archive)
 from oddsframe.session import fresh_dir, table_path
 
 SHARDS = 8
@@ -63,6 +63,14 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bpe.token_digests(_read(spark, tables_dir, "documents"), encoder)
 
 
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove passages of 35 words or more that occur twice anywhere in the corpus."""
+    kept = repeated_passages.remove_repeats(
+        _read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed",
+                       F.sha2(F.encode("kept_text", "UTF-8"), 256).alias("kept_sha256"))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document; documents of fold 1 of 3 take no part in fitting."""
     documents = _read(spark, tables_dir, "documents").select("doc_id", "text")

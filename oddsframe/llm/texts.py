@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from oddsframe.session import fresh_dir
+
 # Texts are handed to Python functions in runs of at most this many bytes, so
 # that a batch of very long texts needs no more memory than one of short ones.
 RUN_BYTES = 4 << 20
@@ -91,3 +93,13 @@ def add_columns(frame: DataFrame, fields: list[T.StructField],
                     names=[f.name for f in kept] + names)
 
     return source.mapInArrow(convert, T.StructType(kept + list(fields)))
+
+
+def write_down(frame: DataFrame, name: str) -> DataFrame:
+    """Write ``frame`` to the shared checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()``, in compressed columns.
+    """
+    path = fresh_dir(frame.sparkSession, name)
+    frame.write.option("compression", "zstd").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
