@@ -12,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsframe.llm import (bpe, decontamination, near_duplicates, quality_classifier,
-                           quality_rules, repeated_passages, sharding, web_archive)
+from oddsframe.llm import (bpe, decontamination, language_model, near_duplicates,
+                           quality_classifier, quality_rules, repeated_passages,
+                           sharding, web_archive)
 from oddsframe.session import fresh_dir, table_path
 
 SHARDS = 8
@@ -51,6 +52,12 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.size("hit_spans") > 0).alias("contaminated"))
 
 
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document by a language model; one tenth of them is kept out of training."""
+    return language_model.score_texts(_read(spark, tables_dir, "documents"),
+                                      fold("doc_id", 10) == 0)
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near-duplicates of every document, and how many it is linked to."""
     return near_duplicates.find_near_duplicates(_read(spark, tables_dir, "documents"))
