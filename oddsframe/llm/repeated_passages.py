@@ -67,6 +67,10 @@ def search_shard(table: pa.Table, window: int) -> pa.Table:
                                              windows[asking])
     last = (ends - lengths + 1)[row] + number + window - 1
     own = 2 if table["index_block"][0] == table["query_block"][0] else 1
+    # A window with a word that the index holds too few times need not be looked up.
+    rare = np.concatenate(([0], np.cumsum(np.diff(index.starts)[text] < own)))
+    likely = rare[last + 1] == rare[last + 1 - window]
+    row, number, last = row[likely], number[likely], last[likely]
     found = index.repeated(text, last, window, own)
     place = table["place"].to_numpy()[row[found]] // 64 * 64 + number[found] * 64 + 1
     return pa.table({"row": pa.array(table["row"].to_numpy()[row[found]]), "place": place})
