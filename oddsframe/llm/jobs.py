@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsframe.llm import (bpe, decontamination, language_model, near_duplicates,
-                           quality_classifier, quality_rules, repeated_passages,
+from oddsframe.llm import (bpe, decontamination, language_model, line_dedup,
+                           near_duplicates, quality_classifier, quality_rules, repeated_passages,
                            sharding, web_archive)
 from oddsframe.session import fresh_dir, table_path
 
@@ -40,6 +40,12 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"))
 
 
+def repeated_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the lines that nearly repeat an earlier one."""
+    return line_dedup.remove_repeated_lines(
+        _read(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document repeats benchmark passages, and of which items."""
     found = decontamination.find_benchmark_text(
