@@ -8,7 +8,7 @@ index, and pairs that meet there are compared on all their shingles.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsframe.llm.texts import write_down
@@ -20,23 +20,25 @@ CLASSES = 1 << 14
 
 
 def split_lines(documents: DataFrame) -> DataFrame:
-    """The lines of five words or more: ``doc_id, line_no, line_key, words``."""
+    """All lines: ``doc_id, line_no, line_key, line``."""
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return lines.withColumn("line_key", F.xxhash64("line"))
+
+
+def _with_words(lines: DataFrame) -> DataFrame:
     spaced = F.translate("line", "\t\r\x0b\x0c", "    ")
-    return (lines.withColumn("words", F.array_remove(F.split(spaced, " "), ""))
-            .where(F.size("words") >= SHINGLE)
-            .select("doc_id", "line_no", F.xxhash64("line").alias("line_key"), "words"))
+    return lines.select("line_key", F.array_remove(F.split(spaced, " "), "").alias("words"))
 
 
 def _runs(words: str = "words") -> Column:
-    """Every run of five consecutive words, as a struct."""
-    count = F.size(words) - SHINGLE + 1
+    """Every run of five consecutive words, as a struct; none in a shorter line."""
+    count = F.greatest(F.size(words) - SHINGLE + 1, F.lit(0))
     return F.arrays_zip(*[F.slice(words, i + 1, count) for i in range(SHINGLE)])
 
 
 def count_classes(lines: DataFrame) -> list[int]:
     """How common shingles are: the binary logarithm of the number in each hash class."""
-    run = lines.select(F.explode(_runs()).alias("run"))
+    run = _with_words(lines).select(F.explode(_runs()).alias("run"))
     counted = (run.groupBy(F.pmod(F.xxhash64("run"), F.lit(CLASSES)).alias("hash_class")).count()
                .select("hash_class", F.floor(F.log2("count")).alias("level")))
     levels = [0] * CLASSES
@@ -68,12 +70,13 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     tokens = _tokens(count_classes(lines))
     size = F.size("tokens")
     prefix = size - F.ceil(size * similarity - 1e-9) + 1
-    index = (lines.select("line_key", tokens.alias("tokens"))
+    index = (_with_words(lines).select("line_key", tokens.alias("tokens"))
              .select("line_key", size.alias("size"),
                      F.posexplode(F.slice("tokens", 1, prefix.cast("int"))).alias("at", "token"))
              .distinct())
-    shared = index.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token")
-    index = write_down(index.join(shared, "token"), "line-index")
+    # Copies of a line are one entry by now, and the rarest shingles have few lines each.
+    shared = F.count("*").over(Window.partitionBy("token"))
+    index = write_down(index.withColumn("n", shared).where("n > 1").drop("n"), "line-index")
     left, right = (index.select("token", *[F.col(c).alias(f"{c}_{side}")
                                            for c in ("line_key", "size", "at")]) for side in "ab")
     # What two lines can still share from this token on must suffice.
@@ -88,8 +91,10 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     members = pairs.select(F.col("a").alias("line_key")).unionAll(
         pairs.select(F.col("b").alias("line_key"))).distinct()
     sets = write_down(
-        lines.join(members, "line_key").select("line_key", F.array_distinct(F.transform(
-            _runs(), lambda run: F.xxhash64(run))).alias("runs")).dropDuplicates(["line_key"]),
+        _with_words(lines.select("line_key", "line").join(members, "line_key")
+                    .dropDuplicates(["line_key"]))
+        .select("line_key", F.array_distinct(F.transform(_runs(), lambda run: F.xxhash64(run)))
+                .alias("runs")),
         "line-sets")
     common = F.size(F.array_intersect("runs_a", "runs_b"))
     return (pairs.join(sets.select(F.col("line_key").alias("a"), F.col("runs").alias("runs_a")), "a")
@@ -106,8 +111,9 @@ def find_repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) ->
     have no shingle and stay.
     """
     lines = split_lines(documents)
-    places = write_down(lines.select("line_key", F.struct("doc_id", "line_no").alias("place")),
-                        "line-places")
+    long_enough = F.regexp_count(F.trim("line"), F.lit("[^ \\t\\r\\x0b\\x0c]+")) >= SHINGLE
+    places = write_down(lines.where(long_enough).select(
+        "line_key", F.struct("doc_id", "line_no").alias("place")), "line-places")
     firsts = places.groupBy("line_key").agg(F.min("place").alias("first"),
                                             F.count("*").alias("copies"))
     pairs = similar_lines(lines, similarity)
