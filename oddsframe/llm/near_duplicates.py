@@ -82,10 +82,10 @@ def sign_documents(documents: DataFrame, bands: int, rows: int) -> DataFrame:
                        drop_text=True)
 
 
-def compare_sets(sets: list[np.ndarray], split: int, similarity: float) -> np.ndarray:
+def compare_sets(sets: list[np.ndarray], split: int | None, similarity: float) -> np.ndarray:
     """Which pairs of sets are similar, as a matrix.
 
-    With ``split`` below the number of sets only pairs across it are compared.
+    With ``split`` only pairs of one of the first ``split`` sets and a later one count.
     Only members that two sets share are laid out, some columns at a time.
     """
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -105,7 +105,7 @@ def compare_sets(sets: list[np.ndarray], split: int, similarity: float) -> np.nd
     union = sizes[:, None] + sizes - common
     similar = common >= similarity * union - 1e-3
     np.fill_diagonal(similar, False)
-    if split < len(sets):
+    if split is not None:
         similar[:split, :split] = similar[split:, split:] = False
     return similar
 
@@ -184,8 +184,8 @@ def _verify(texts: DataFrame, members: DataFrame, similarity: float) -> DataFram
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("mine")
         mine = table["mine"].to_numpy()
-        split = int((mine == mine[0]).sum())
-        split = len(mine) if table["low"][0] == table["high"][0] else split
+        low, high = table["low"][0].as_py(), table["high"][0].as_py()
+        split = None if low == high else int((mine == low).sum())
         similar = compare_sets([np.frombuffer(m, np.uint64) for m in table["members"].to_pylist()],
                                split, similarity)
         links = similar @ table["copies"].to_numpy()

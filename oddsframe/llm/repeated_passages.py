@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from oddsframe.llm.fm_index import FMIndex
-from oddsframe.llm.texts import add_columns, run_hashes, word_hashes, write_down
+from oddsframe.llm.texts import add_columns, run_hashes, without, word_hashes, write_down
 
 WINDOW = 35
 ANCHOR = 10
@@ -52,6 +52,8 @@ def search_shard(table: pa.Table, window: int) -> pa.Table:
     indexed = table["block"].to_numpy() == table["index_block"][0].as_py()
     asking = (table["copies"].to_numpy() == 1) & (
         table["block"].to_numpy() == table["query_block"][0].as_py())
+    if not indexed.any() or not asking.any():
+        return pa.table({"row": pa.array([], pa.int64()), "place": pa.array([], pa.int64())})
     words = [np.frombuffer(w, np.uint32) for w in table["words"].to_pylist()]
     lengths = np.array([len(w) + 1 for w in words])
     ends = np.cumsum(lengths) - 1
@@ -138,10 +140,12 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     joined by single spaces. Words are runs of characters other than ASCII white space and
     are compared as they are. All occurrences go, the first included, also
     within one document. Windows are judged on the input. Null texts have no
-    words; texts shorter than a window stay whole. Rows are told apart by a
+    words; texts shorter than a window stay whole. Input columns with the new names
+    are replaced. Rows are told apart by a
     hash of id and text; equal rows have equal results.
     """
-    rows = documents.withColumn("row", F.xxhash64("doc_id", "text"))
+    rows = (without(documents, ["n_words", "n_removed", "kept_text", "row", "_places"])
+            .withColumn("row", F.xxhash64("doc_id", "text")))
     places = find_repeats(rows.select("row", "text"), window)
     hits = places.groupBy("row").agg(F.collect_set("place").alias("_places"))
     marked = rows.join(hits, "row", "left").drop("row")
