@@ -130,7 +130,7 @@ def label_and_pair(sections: DataFrame) -> DataFrame:
         F.get(lab, c["cell_no"] + n)["price_text"].alias("price_2_text"),
         (c["cell_no"] + n < count).alias("paired")))
     unlabelled = F.exists(lab, lambda c: c["team"].isNull() | c["format"].isNull())
-    problem = (F.when((count > 0) & (n <= 0), F.lit("no visible bookmaker"))
+    problem = (F.when(n <= 0, F.lit("no visible bookmaker"))
                .when(unlabelled, F.lit("too few teams or formats")))
     sections = sections.withColumn("problem", problem)
     sections = sections.withColumn("pairs", F.when(F.col("problem").isNull(), pairs))

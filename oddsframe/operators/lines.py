@@ -32,7 +32,8 @@ def page_lines(snapshots: DataFrame, text_col: str = "text") -> DataFrame:
     keys = [c for c in PAGE_KEYS if c in snapshots.columns]
     pages = snapshots.where(F.col(text_col).isNotNull()).select(*keys, text_col)
     pages = A.materialize(pages, {"tokens": F.split(F.col(text_col), "\n", -1)})
-    return pages.select(*keys, "tokens", F.lit(0).alias("base"),
+    return pages.select(*keys, F.col(text_col).alias("page_text"), "tokens",
+                        F.lit(0).alias("base"),
                         F.size("tokens").alias("n_lines"))
 
 
@@ -96,9 +97,8 @@ def _records(tokens: Column, base: Column, bounds: Column, keep_last: bool,
         if keep is None:
             toks = A.take(tokens, s["start"], s["len"])
         else:
-            idx = F.filter(A.take(A.indices(tokens), s["start"], s["len"]),
-                           lambda i: F.get(keep, i))
-            toks = F.transform(idx, lambda i: F.get(tokens, i))
+            toks = F.filter(A.take(tokens, s["start"], s["len"]),
+                            lambda _t, i: F.get(keep, s["start"] + i))
         return F.struct(k.alias("record_no"), (base + s["start"]).cast("int").alias("pos"),
                         toks.alias("tokens"))
 

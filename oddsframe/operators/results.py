@@ -129,6 +129,14 @@ def result_rejects(elements: DataFrame, snapshots: DataFrame) -> DataFrame:
                     "pos", "reason", "raw"))
 
 
+def with_order(results: DataFrame) -> DataFrame:
+    """Result rows with the order of the occurrence that set them, null where unknown."""
+    for c, t in zip(WIN_ORDER_COLUMNS, ["timestamp", "long", "int"]):
+        if c not in results.columns:
+            results = results.withColumn(c, F.lit(None).cast(t))
+    return results.select(*RESULT_COLUMNS, *WIN_ORDER_COLUMNS)
+
+
 def upsert_results(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge keyed updates into the stored results.
 
@@ -139,12 +147,6 @@ def upsert_results(current: DataFrame, updates: DataFrame) -> DataFrame:
     nothing. Returns the result columns plus the winning order, so the next
     merge can tell newer from older. One shuffle join on ``hash_id``.
     """
-    def with_order(df):
-        for c, t in zip(WIN_ORDER_COLUMNS, ["timestamp", "long", "int"]):
-            if c not in df.columns:
-                df = df.withColumn(c, F.lit(None).cast(t))
-        return df.select(*RESULT_COLUMNS, *WIN_ORDER_COLUMNS)
-
     cur = with_order(current).alias("c")
     upd = with_order(updates).alias("u")
     merged = cur.join(upd, F.col("c.hash_id") == F.col("u.hash_id"), "full_outer")

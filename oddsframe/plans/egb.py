@@ -85,7 +85,7 @@ def egb_rejects(snapshots: DataFrame, keep_last: bool = False,
     short = (pages.where(F.col("n_lines") <= EGB_HEADER_LINES)
              .select("snapshot_id", "feed", F.lit(0).alias("pos"),
                      F.lit("page has no lines after the header").alias("reason"),
-                     F.lit(None).cast("string").alias("raw")))
+                     F.col("page_text").alias("raw")))
     odd = (records
            .where((F.size("tokens") != EGB_RECORD_WIDTH)
                   & ~((F.get("tokens", 0) == EGB_LIVE) & (F.size("tokens") == EGB_RECORD_WIDTH - 1)))

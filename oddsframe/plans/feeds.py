@@ -34,9 +34,18 @@ def odds_history(snapshots: DataFrame, parsed: dict[str, DataFrame] | None = Non
 
 
 def odds_rejects(snapshots: DataFrame, parsed: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Rejected pages, sections and records of the four odds feeds."""
+    """Rejected pages, sections and records of the four odds feeds.
+
+    A page stored with neither text nor markup is rejected as such.
+    """
+    nothing = (snapshots.where(F.col("feed").isin(*ODDS_FEEDS) & F.col("text").isNull()
+                               & F.col("html").isNull())
+               .select(F.col("snapshot_id").cast("long"), "feed",
+                       F.lit(None).cast("int").alias("pos"),
+                       F.lit("page without content").alias("reason"),
+                       F.lit(None).cast("string").alias("raw")))
     p = parse_feeds(snapshots) if parsed is None else parsed
-    return union_rejects(egb.egb_rejects(snapshots, records=p["egb"]),
+    return union_rejects(nothing, egb.egb_rejects(snapshots, records=p["egb"]),
                          ggbet.ggbet_rejects(snapshots, records=p["ggbet"]),
                          hltv.hltv_rejects(snapshots, secs=p["hltv"]),
                          rivalry.rivalry_rejects(snapshots, anchors=p["rivalry"]))
@@ -66,6 +75,9 @@ def text_from_markup(snapshots: DataFrame, only_missing: bool = True) -> DataFra
 
 def text_feed_odds_from_html(snapshots: DataFrame) -> DataFrame:
     """Odds from egb, ggbet and rivalry captures that stored only markup."""
-    derived = text_from_markup(snapshots)
-    return union_feeds(egb.egb_odds(derived), ggbet.ggbet_odds(derived),
-                       rivalry.rivalry_odds(derived))
+    def derived(feed: str) -> DataFrame:
+        # The filter stands before the parser, so each page is parsed once.
+        return text_from_markup(snapshots.where(F.col("feed") == feed))
+
+    return union_feeds(egb.egb_odds(derived("egb")), ggbet.ggbet_odds(derived("ggbet")),
+                       rivalry.rivalry_odds(derived("rivalry")))

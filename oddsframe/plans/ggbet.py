@@ -111,7 +111,7 @@ def ggbet_rejects(snapshots: DataFrame, records: DataFrame | None = None) -> Dat
     no_menu = (pages.where(~F.col("has_marker"))
                .select("snapshot_id", "feed", F.lit(None).cast("int").alias("pos"),
                        F.lit("page without RESULTS line").alias("reason"),
-                       F.lit(None).cast("string").alias("raw")))
+                       F.col("page_text").alias("raw")))
     return union_rejects(bad, no_menu)
 
 

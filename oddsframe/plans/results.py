@@ -105,16 +105,17 @@ class ResultsStore:
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         return path, path.getFileSystem(conf), jvm
 
-    def versions(self) -> list[int]:
+    def _folders(self) -> dict[int, bool]:
+        """Version numbers taken so far, and whether each version is complete."""
         path, fs, jvm = self._fs()
         if not fs.exists(path):
-            return []
-        out = []
-        for st in fs.listStatus(path):
-            m = re.fullmatch(r"v=(\d+)", st.getPath().getName())
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(m.group(1)))
-        return sorted(out)
+            return {}
+        names = {st.getPath().getName(): st.getPath() for st in fs.listStatus(path)}
+        return {int(name[2:]): fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"))
+                for name, folder in names.items() if re.fullmatch(r"v=\d+", name)}
+
+    def versions(self) -> list[int]:
+        return sorted(number for number, complete in self._folders().items() if complete)
 
     def latest(self) -> int | None:
         v = self.versions()
@@ -130,8 +131,11 @@ class ResultsStore:
         return self.spark.read.parquet(self.version_path(version))
 
     def write(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version and return its number."""
-        version = (self.latest() or 0) + 1
+        """Write ``df`` as the next version and return its number.
+
+        A number whose write was killed is passed over; its folder is never read.
+        """
+        version = max(self._folders(), default=0) + 1
         df.select(*RESULT_COLUMNS, *WIN_ORDER_COLUMNS).write.mode("errorifexists") \
             .parquet(self.version_path(version))
         return version

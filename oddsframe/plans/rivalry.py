@@ -89,7 +89,7 @@ def rivalry_rejects(snapshots: DataFrame, absolute_dates: bool = False,
     no_markers = (pages.where(~F.col("has_markers"))
                   .select("snapshot_id", "feed", F.lit(None).cast("int").alias("pos"),
                           F.lit("page without title or footer line").alias("reason"),
-                          F.lit(None).cast("string").alias("raw")))
+                          F.col("page_text").alias("raw")))
     recs = anchor_records(snapshots, absolute_dates) if anchors is None else anchors
     bad = (recs.where(~F.col("complete") | F.col("day").isNull())
            .select("snapshot_id", "feed", "pos",

@@ -191,8 +191,6 @@ class _Extractor(HTMLParser):
             self.skip = 1
             self._skip_tag = tag
             return
-        if tag in _VOID:
-            return
         attr = dict(attrs)
         cls = attr.get("class")
         ident = attr.get("id")
@@ -209,7 +207,10 @@ class _Extractor(HTMLParser):
                 if s_id is not None and s_id != ident:
                     continue
             frame.captures.append(self._open_capture(sel, tag, ident, cls, depth))
-        self.stack.append(frame)
+        if tag not in _VOID or frame.captures:
+            self.stack.append(frame)
+        if tag in _VOID and frame.captures:
+            self._pop()
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)

@@ -14,6 +14,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from oddsframe.operators import results as R
 from oddsframe.plans import feeds, ingest
 from oddsframe.plans import results as P
 from oddsframe.schemas import ODDS_OUTPUT, RESULT_COLUMNS
@@ -103,3 +104,35 @@ def test_results_stream_equals_batch_upsert(spark, tables, arrivals):
     store.merge(P.match_results(tables.elements(), tables.snapshots(), with_order=True),
                 initial=tables.results_store())
     assert _bag(streamed, RESULT_COLUMNS) == _bag(store.read(), RESULT_COLUMNS)
+
+
+def test_a_changed_replay_leaves_no_old_row(spark, tables, tmp_path):
+    odds = feeds.odds_history(tables.snapshots())
+    target = str(tmp_path / "odds")
+    ingest.append_odds(odds, target, "a")
+    moved = odds.withColumn("scrape_time", odds["scrape_time"] + 86400)
+    ingest.append_odds(moved, target, "a")
+    assert _bag(ingest.read_history(spark, target), ODDS_OUTPUT) == _bag(moved, ODDS_OUTPUT)
+
+
+def test_a_batch_without_odds_reads_back_as_no_rows(spark, tables, tmp_path):
+    target = str(tmp_path / "odds")
+    ingest.append_odds(feeds.odds_history(tables.snapshots().limit(0)), target, "a")
+    assert ingest.read_history(spark, target).count() == 0
+
+
+def test_results_store_survives_a_killed_write(spark, tables, tmp_path):
+    store = P.ResultsStore(spark, str(tmp_path / "store"))
+    store.write(R.with_order(tables.results_store()))
+    (tmp_path / "store" / "v=000002" / "_temporary").mkdir(parents=True)
+    version = store.write(store.read())
+    assert version == 3 and store.read().count() == tables.results_store().count()
+
+
+def test_results_stream_without_results_captures_keeps_the_stored_table(spark, tables, tmp_path):
+    tables.snapshots("egb").write.parquet(str(tmp_path / "in"))
+    incremental.ingest_incremental_results(
+        spark, str(tmp_path / "in"), tables.elements(), str(tmp_path / "store"),
+        tables.results_store(), str(tmp_path / "progress"))
+    stored = P.ResultsStore(spark, str(tmp_path / "store")).read()
+    assert stored.count() == tables.results_store().count()

@@ -135,3 +135,9 @@ def test_loose_pages_read_with_stable_ids(spark, tmp_path):
         {u: r.snapshot_id for u, r in again.items()}
     assert sorted(r.html for r in first.values())[1].endswith("two\nlines</div></html>")
     assert all(r.feed == "hltv" and r.text is None for r in first.values())
+
+
+def test_void_elements_are_found_in_document_order():
+    page = '<div><img class="logo"><p class="logo">x</p><input id="q"></div>'
+    found = [(e["selector"], e["pos"], e["tag"]) for e in markup.select(page, ["img", ".logo", "#q"])]
+    assert found == [("#q", 0, "input"), (".logo", 0, "img"), (".logo", 1, "p"), ("img", 0, "img")]
