@@ -91,6 +91,13 @@ def rivalry_odds_zero_seconds(spark, tables_dir):
     return rivalry.rivalry_odds(_t(spark, tables_dir).snapshots(), zero_seconds=True)
 
 
+def hltv_rejects_detail(spark, tables_dir):
+    """Rejected grid sections, also of pages set aside for their size, with what they hold."""
+    t = _t(spark, tables_dir)
+    return hltv.hltv_rejects_detail(
+        t.snapshots("hltv").unionByName(t.grid_captures()))
+
+
 def side_markets(spark, tables_dir):
     """Winner, handicap and map over/under markets of every governed ggbet record."""
     return ggbet.side_markets(_t(spark, tables_dir).snapshots())

@@ -102,6 +102,15 @@ def odds_of_sections(secs: DataFrame) -> DataFrame:
     return conform_pairs(rows)
 
 
+def hltv_rejects_detail(snapshots: DataFrame) -> DataFrame:
+    """Every rejected section with what was read of it: its teams, formats and number of
+    visible cells tell a changed page layout from a capture that broke off."""
+    return (sections(snapshots).where(F.col("problem").isNotNull())
+            .select(F.col("snapshot_id").cast("long"), F.col("section_no").cast("int"),
+                    "teams", "formats", F.size("visible").cast("long").alias("visible_cells"),
+                    F.col("n_providers").cast("long"), F.col("problem").alias("reason")))
+
+
 def hltv_rejects(snapshots: DataFrame, secs: DataFrame | None = None) -> DataFrame:
     """Sections that cannot be read: no visible bookmaker, too few teams or formats,
     or an unpaired cell. ``secs`` are the judged sections if already computed."""

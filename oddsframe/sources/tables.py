@@ -82,6 +82,10 @@ class Tables:
     def snapshots(self, feed: str | None = None) -> DataFrame:
         return read_snapshots(self.spark, self.path("snapshots"), feed=feed)
 
+    def grid_captures(self) -> DataFrame:
+        """Grid pages set aside because their size was unusual, laid out like snapshots."""
+        return read_snapshots(self.spark, self.path("grid_captures"))
+
     def elements(self) -> DataFrame:
         return read_elements(self.spark, self.path("elements"))
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pagetext import page
 
+from oddsframe.functions.patterns import HLTV_SECTION_MARKER
 from oddsframe.plans import egb, ggbet, hltv, rivalry
 
 COLS = ["team_1", "team_2", "team_1_winner_odds", "team_2_winner_odds", "draw_odds",
@@ -181,3 +182,13 @@ def test_one_broken_page_leaves_the_others(snapshot):
     mixed = snapshot([(1, "egb", EGB, None), (2, "egb", "only|three|lines", None),
                       (3, "egb", None, None)])
     assert rows(egb.egb_odds(good)) == rows(egb.egb_odds(mixed))
+
+
+def test_a_grid_without_visible_bookmakers_is_rejected_in_detail(snapshot):
+    """A made-up page whose only bookmaker column is hidden."""
+    page = ('<table><td class="provider-cell hidden">x</td>'
+            + HLTV_SECTION_MARKER + '"><a>Cup</a><div class="team-name">A</div></table>')
+    pages = snapshot([(1, "hltv", None, page)])
+    row, = hltv.hltv_rejects_detail(pages).collect()
+    assert (row["section_no"], row["n_providers"], row["visible_cells"]) == (1, 0, 0)
+    assert row["reason"] == "no visible bookmaker" and hltv.hltv_rejects(pages).count() == 1
