@@ -141,8 +141,8 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     are compared as they are. All occurrences go, the first included, also
     within one document. Windows are judged on the input. Null texts have no
     words; texts shorter than a window stay whole. Input columns with the new names
-    are replaced. Rows are told apart by a
-    hash of id and text; equal rows have equal results.
+    are replaced. Rows are told apart by a hash of id and text; equal rows have equal
+    results.
     """
     rows = (without(documents, ["n_words", "n_removed", "kept_text", "row", "_places"])
             .withColumn("row", F.xxhash64("doc_id", "text")))
