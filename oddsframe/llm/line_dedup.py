@@ -137,10 +137,11 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = SIMILARITY)
         F.collect_list("line_no").alias("_gone"))
     marked = documents.drop("n_removed_lines").join(
         gone.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda line, i: ~F.array_contains("_gone", i))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return marked.select(
+    lines = F.when(F.col("_gone").isNotNull(), F.split("text", "\n"))
+    stay = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone")
+    kept = F.array_join(F.transform(stay, lambda i: F.get("_lines", i)), "\n")
+    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)
+    return marked.withColumn("_lines", lines).select(
         *[text.alias(c) if c.lower() == "text" else F.col(c) for c in documents.columns
           if c.lower() != "n_removed_lines"],
         F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed_lines"))
