@@ -8,7 +8,7 @@ newest occurrence, ordered by ``(captured_at, snapshot_id, pos)``, wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsframe.functions.patterns import RESULTS_HEADLINE, RESULTS_ITEM
@@ -62,6 +62,15 @@ def result_items(elements: DataFrame) -> DataFrame:
         F.get("lines", 3).alias("tournament"), F.get("lines", 4).alias("matchtype"))
 
 
+def item_problem(text: Column) -> Column:
+    """Why a result item cannot be read: ``lines`` if it has not exactly five, ``score`` if the
+    second is no score; null for a readable or empty item."""
+    lines = F.split(text, "\n", -1)
+    goals = [F.regexp_extract(F.get(lines, 1), _SCORE, i).try_cast("int") for i in (1, 2)]
+    return (F.when(F.coalesce(text, F.lit("")) == "", None).when(F.size(lines) != 5, "lines")
+            .when(goals[0].isNull() | goals[1].isNull(), "score"))
+
+
 def fingerprint_rows(elements: DataFrame) -> DataFrame:
     """Content key of every non-empty result item: lower-case hex MD5 of its raw text."""
     return (elements.where((F.col("selector") == RESULTS_ITEM) & F.col("text").isNotNull()

@@ -20,7 +20,7 @@ from oddsframe.functions.prices import to_price
 from oddsframe.operators import lines as L
 from oddsframe.operators import results as R
 from oddsframe.operators.rejects import union_rejects
-from oddsframe.plans import egb, feeds, ggbet, hltv, ingest, rivalry
+from oddsframe.plans import egb, feeds, ggbet, hltv, ingest, price_studies, rivalry
 from oddsframe.plans import results as P
 from oddsframe.schemas import RESULT_COLUMNS
 from oddsframe.session import fresh_dir, table_path
@@ -421,3 +421,43 @@ def scheduled_results(spark, tables_dir):
     t = _t(spark, tables_dir)
     return _merged(spark, t, P.scheduled_updates(t.snapshots(), t.elements()),
                    "results-scheduled")
+
+
+def results_rejects(spark, tables_dir):
+    """Results pages without a date and result items that cannot be read."""
+    t = _t(spark, tables_dir)
+    return P.results_rejects(t.snapshots(), t.elements())
+
+
+# -- studies of prices --------------------------------------------------------
+
+def typed_side_markets(spark, tables_dir):
+    """Side-market matches with numeric winner prices and an epoch match time."""
+    return ggbet.typed_side_markets(_t(spark, tables_dir).snapshots())
+
+
+def side_market_rejects(spark, tables_dir):
+    """Side-market rows without two teams or a match time."""
+    return ggbet.side_market_rejects(_t(spark, tables_dir).snapshots())
+
+
+def closing_odds(spark, tables_dir):
+    """First and last prices quoted for each match before it began."""
+    return price_studies.closing_odds(
+        price_studies.timed_quotes(_t(spark, tables_dir).snapshots()))
+
+
+def best_prices(spark, tables_dir):
+    """Best price on each side of every grid match, and who offers it."""
+    return price_studies.best_prices(_t(spark, tables_dir).snapshots())
+
+
+def odds_with_results(spark, tables_dir):
+    """Every quote on a match with a known result, with its score."""
+    quotes = price_studies.collected_quotes(_t(spark, tables_dir).snapshots())
+    return price_studies.odds_with_results(quotes, upsert_results(spark, tables_dir))
+
+
+def football_price_calibration(spark, tables_dir):
+    """How often football prices of each size came true and what they paid."""
+    return price_studies.football_price_calibration(_t(spark, tables_dir).odds_csv_lines())

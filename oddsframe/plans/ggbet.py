@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from oddsframe.functions import times
 from oddsframe.functions.arrays import explode_rows
 from oddsframe.functions.patterns import GGBET_FIXED_YEAR, GGBET_MENU_END, GGBET_VERSUS
+from oddsframe.functions.prices import to_price
 from oddsframe.operators import markets
 from oddsframe.operators.conform import conform_odds
 from oddsframe.operators.lines import (page_lines, records_view, segment_by_terminator,
@@ -115,11 +116,41 @@ def ggbet_rejects(snapshots: DataFrame, records: DataFrame | None = None) -> Dat
     return union_rejects(bad, no_menu)
 
 
+def _side_market_rows(snapshots: DataFrame) -> DataFrame:
+    rows = governed_records(snapshots).select("snapshot_id", "feed", "pos", "tournament_name", "tokens")
+    return markets.side_market_fields(rows).where("ok")
+
+
 def side_markets(snapshots: DataFrame) -> DataFrame:
     """Winner, handicap and map over/under markets of every governed ggbet record."""
-    rows = markets.side_market_fields(governed_records(snapshots).select(
-        "snapshot_id", "tournament_name", "tokens"))
-    return (rows.where("ok")
+    return (_side_market_rows(snapshots)
             .select(F.col("snapshot_id").cast("long"), "tournament_name", "time", "date",
                     "contestants", "winner_odds", "handicap_type", "handicap_odds",
                     "map_type", "map_total", "map_over_odds", "map_under_odds"))
+
+
+def _typed_side_market_rows(snapshots: DataFrame) -> DataFrame:
+    """Side-market rows with their match time and, where they cannot be typed, the ``reason``."""
+    rows = _side_market_rows(snapshots).withColumn("match_time", times.month_day_time(
+        F.col("date"), F.col("time"), F.lit(GGBET_FIXED_YEAR)))
+    return rows.withColumn("reason", F.when(F.size("contestants") < 3, "fewer than two teams")
+                           .when(F.col("match_time").isNull(), "no match time"))
+
+
+def typed_side_markets(snapshots: DataFrame) -> DataFrame:
+    """Matches of the side markets with numeric winner prices and an epoch match time.
+
+    A price that is not a number is null. See ``side_market_rejects`` for rows
+    without two teams or a match time.
+    """
+    return (_typed_side_market_rows(snapshots).where(F.col("reason").isNull())
+            .select(F.col("snapshot_id").cast("long"), "tournament_name",
+                    F.get("contestants", 0).alias("team_1"), F.get("contestants", 2).alias("team_2"),
+                    to_price(F.get("winner_odds", 0)).alias("team_1_winner_odds"),
+                    to_price(F.get("winner_odds", 1)).alias("team_2_winner_odds"), "match_time"))
+
+
+def side_market_rejects(snapshots: DataFrame) -> DataFrame:
+    """Side-market rows that ``typed_side_markets`` leaves out, with the reason."""
+    rows = _typed_side_market_rows(snapshots).where(F.col("reason").isNotNull())
+    return union_rejects(rows.withColumn("raw", F.array_join("tokens", "\n")))

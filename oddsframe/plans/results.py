@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from oddsframe.functions.patterns import (BACKFILL_END, BACKFILL_START, BACKFILL_STEP,
                                           RESULTS_HEADLINE, RESULTS_ITEM,
                                           RESULTS_SCHEDULED_OFFSET)
+from oddsframe.functions.times import heading_date
 from oddsframe.operators import results as R
 from oddsframe.schemas import RESULT_COLUMNS, WIN_ORDER_COLUMNS
-from oddsframe.sources.markup import extract_elements
+from oddsframe.sources.markup import extract_elements, select_elements
 
 RESULTS_FEED = "hltv_results"
 
@@ -54,6 +55,39 @@ def match_results_from_html(snapshots: DataFrame, with_order: bool = False) -> D
     return match_results(html_elements(snapshots), snapshots, with_order)
 
 
+def results_rejects(snapshots: DataFrame, elements: DataFrame) -> DataFrame:
+    """Results pages without a date (``pos`` -1) and result items that cannot be read.
+
+    A page is judged by its recorded elements, or by its markup if it has none.
+    """
+    pages = results_pages(snapshots)
+    recorded = elements_of(elements.where(F.col("selector").isin(RESULTS_HEADLINE, RESULTS_ITEM)),
+                           pages).dropDuplicates(["snapshot_id", "selector", "pos"])
+    items = recorded.where(F.col("selector") == RESULTS_ITEM).select(
+        "snapshot_id", "pos", R.item_problem(F.col("text")).alias("reason"), F.col("text").alias("raw"))
+    known = recorded.select("snapshot_id").distinct()
+    undated = known.join(R.mean_heading_date(recorded), "snapshot_id", "left_anti").select(
+        "snapshot_id", F.lit(-1).alias("pos"), F.lit("date").alias("reason"),
+        F.lit(None).cast("string").alias("raw"))
+
+    others = pages.join(known, "snapshot_id", "left_anti").select(
+        "snapshot_id", F.coalesce("html", F.lit("")).alias("html"))
+    parsed = select_elements(others, {"html": ["." + RESULTS_HEADLINE, "." + RESULTS_ITEM]})
+    dated = F.exists("html_elements", lambda e: (e["selector"] == "." + RESULTS_HEADLINE)
+                     & heading_date(e["text"]).isNotNull())
+    page = F.struct(F.lit(-1).alias("pos"), F.lit("date").alias("reason"),
+                    F.lit(None).cast("string").alias("raw"))
+    found = F.transform(
+        F.filter("html_elements", lambda e: e["selector"] == "." + RESULTS_ITEM),
+        lambda e: F.struct(e["pos"].cast("int").alias("pos"), R.item_problem(e["text"]).alias("reason"),
+                           e["text"].alias("raw")))
+    # The page and its items in one array, so that its markup is parsed once.
+    from_html = parsed.select("snapshot_id", F.inline(
+        F.when(dated, found).otherwise(F.concat(F.array(page), found))))
+    return (items.unionByName(undated).unionByName(from_html).where(F.col("reason").isNotNull())
+            .select("snapshot_id", "pos", "reason", "raw"))
+
+
 def offset_pages(snapshots: DataFrame, start: int, end: int, step: int) -> DataFrame:
     """Results pages whose offset lies in ``range(start, end, step)``."""
     o = page_offset()

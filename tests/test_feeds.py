@@ -132,6 +132,17 @@ HANDICAP|-1.5|2.40|+1.5|1.55|MAPS|Total|Over|Under|2.5|1.80|2.00""")
     assert r.tournament_name == "Spring Cup"
 
 
+def test_side_markets_with_numbers_and_match_times(snapshot):
+    text = page("""RESULTS
+Spring Cup|18:00|AUG 15|Alpha|X|Bravo|WINNER|1.50|n/a
+HANDICAP|-1.5|2.40|+1.5|1.55|MAPS|Total|Over|Under|2.5|1.80|2.00""")
+    pages = snapshot([(1, "ggbet", text, None), (2, "ggbet", text.replace("AUG 15", "FEB 29"), None)])
+    assert [tuple(r) for r in ggbet.typed_side_markets(pages).collect()] == [
+        (1, "Spring Cup", "Alpha", "Bravo", 1.5, None, 1565892000)]
+    rejected, = ggbet.side_market_rejects(pages).collect()
+    assert (rejected.snapshot_id, rejected.reason) == (2, "no match time") and "FEB 29" in rejected.raw
+
+
 def test_rivalry_rows(snapshot):
     got = rows(rivalry.rivalry_odds(snapshot([(1, "rivalry", RIVALRY, None)])))
     assert got == sorted([

@@ -107,3 +107,40 @@ def test_backfill_range_and_missing_pages(spark, two_pages):
     missing = [r.offset for r in
                P.backfill_missing_pages(spark, snaps, 19300, 19600, 100).orderBy("offset").collect()]
     assert missing == [19400, 19500]
+
+
+def html_page(headings, items):
+    """A results page as markup; an item's lines stand in table cells."""
+    body = "".join(f'<span class="standard-headline">{h}</span>' for h in headings)
+    return body + "".join('<div class="result"><table><tr>' + "".join(
+        f"<td>{line}</td>" for line in item) + "</tr></table></div>" for item in items)
+
+
+ALPHA_LINES, BAD_SCORE = ["Alpha", "2 - 1", "Bravo", "Spring Cup", "bo3"], ["A", "2 - x", "B", "C", "bo1"]
+
+
+@pytest.fixture
+def stored_pages(spark):
+    at = dt.datetime(2019, 8, 20, tzinfo=UTC)
+    url = "https://r.test/results?offset=19300"
+    pages = [html_page(["Results for August 14th 2019"], [ALPHA_LINES, BAD_SCORE]),
+             html_page(["Featured results"], [ALPHA_LINES[:4]]), None]
+    return spark.createDataFrame([(10 + i, "hltv_results", url, at, page, None)
+                                  for i, page in enumerate(pages)], schemas.SNAPSHOTS)
+
+
+def test_results_from_markup_have_the_values_of_the_page(stored_pages):
+    expected = [(ALPHA, "Alpha", "Bravo", 2, 1, "Spring Cup", "bo3", 1565740800)]
+    found = P.match_results_from_html(stored_pages).select(
+        "hash_id", "team_1", "team_2", "team_1_score", "team_2_score", "tournament", "matchtype", "match_time")
+    assert [tuple(r) for r in found.collect()] == expected
+    backfilled = P.backfill_updates(stored_pages, None, from_html=True).select(found.columns)
+    assert [tuple(r) for r in backfilled.collect()] == expected
+
+
+def test_unreadable_results_are_listed_from_elements_and_markup(two_pages, stored_pages):
+    snaps, els = two_pages
+    found = P.results_rejects(snaps.union(stored_pages), els).collect()
+    assert sorted((r.snapshot_id, r.pos, r.reason) for r in found) == [
+        (2, 1, "score"), (10, 1, "score"), (11, -1, "date"), (11, 0, "lines"), (12, -1, "date")]
+    assert {r.raw for r in found if r.snapshot_id == 2} == {"Golf\n2 - x\nHotel\nCup\nbo1"}
