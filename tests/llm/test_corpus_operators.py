@@ -140,6 +140,33 @@ def test_language_model_predicts_held_out_texts(spark):
     assert (score - base) / tokens > 0.4
 
 
+def test_language_model_knows_what_follows_rare_words(spark):
+    """Each of 900 words is always followed by the same word, and makes up less than a 2000th of all."""
+    rows = [(i, f"a{i % 900} b{i % 900}") for i in range(9000)]
+    rows = spark.createDataFrame(rows, "doc_id long, text string")
+    held = language_model.score_texts(rows, F.col("doc_id") < 900).where("held_out")
+    base, score = held.agg(F.avg("base_score"), F.avg("score")).first()
+    # Of three tokens only the first is hard to foresee.
+    assert score - base > 2.5
+
+
+@pytest.mark.parametrize("block", [24 << 20, 400])
+def test_language_model_probabilities_add_up_to_one(spark, monkeypatch, block):
+    """Held-out texts of up to two words give all transitions, up to a change of scale that
+    keeps eigenvalues; the largest is one if the words after every word add up to one."""
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", block)
+    draw, known = random.Random(3), [f"w{i}" for i in range(8)]
+    train = [" ".join(draw.choices(known, range(1, 9), k=20)) for _ in range(60)]
+    every = [*known, "unknown"]
+    asked = ["", *every, *[f"{a} {b}" for a in every for b in every]]
+    rows = spark.createDataFrame(list(enumerate(asked + train)), "doc_id long, text string")
+    found = by_id(language_model.score_texts(rows, F.col("doc_id") < len(asked)))
+    chance = {t: 10 ** found[i]["score"] for i, t in enumerate(asked)}
+    moves = np.array([[chance[""], *[chance[b] for b in every]],
+                      *[[1, *[chance[f"{a} {b}"] / chance[a] for b in every]] for a in every]])
+    assert max(abs(np.linalg.eigvals(moves))) == pytest.approx(1, abs=1e-5)
+
+
 def test_near_duplicates_match_brute_force(spark, documents, texts, nothing):
     found = by_id(near_duplicates.find_near_duplicates(documents))
     sets = {i: set(near_duplicates.shingles((t or "").encode()).tolist()) for i, t in texts.items()}
