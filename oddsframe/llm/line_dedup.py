@@ -31,8 +31,9 @@ def _with_words(lines: DataFrame) -> DataFrame:
 
 
 def _runs(words: str = "words") -> Column:
-    """Every run of five consecutive words, as a struct; none in a shorter line."""
-    count = F.greatest(F.size(words) - SHINGLE + 1, F.lit(0))
+    """Every run of five consecutive words, as a struct; a shorter line is one run, filled up
+    with nulls."""
+    count = F.greatest(F.size(words) - SHINGLE + 1, F.least(F.size(words), F.lit(1)))
     return F.arrays_zip(*[F.slice(words, i + 1, count) for i in range(SHINGLE)])
 
 
@@ -107,12 +108,12 @@ def find_repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) ->
     """The lines to remove: ``doc_id`` and ``line_no`` (from 0).
 
     A line goes if an earlier one, by ``doc_id`` and then position, is equal
-    or similar, whether or not that one goes too. Lines of fewer than five words
-    have no shingle and stay.
+    or similar, whether or not that one goes too. A line of one to four words is
+    similar only to lines of the same words. Lines without words stay.
     """
     lines = split_lines(documents)
-    long_enough = F.regexp_count(F.trim("line"), F.lit("[^ \\t\\r\\x0b\\x0c]+")) >= SHINGLE
-    places = write_down(lines.where(long_enough).select(
+    has_words = F.col("line").rlike("[^ \\t\\r\\x0b\\x0c]")
+    places = write_down(lines.where(has_words).select(
         "line_key", F.struct("doc_id", "line_no").alias("place")), "line-places")
     firsts = places.groupBy("line_key").agg(F.min("place").alias("first"),
                                             F.count("*").alias("copies"))

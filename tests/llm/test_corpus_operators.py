@@ -82,7 +82,7 @@ def test_repeated_lines_match_brute_force(documents, texts, nothing):
         kept = []
         for line in (text or "").split("\n"):
             w = line.split()
-            runs = {tuple(w[i:i + 5]) for i in range(len(w) - 4)}
+            runs = {tuple(w[i:i + 5]) for i in range(max(len(w) - 4, min(len(w), 1)))}
             if not (runs and any(len(runs & s) >= 0.8 * len(runs | s) for s in seen)):
                 kept.append(line)
             if runs:
@@ -94,6 +94,15 @@ def test_repeated_lines_match_brute_force(documents, texts, nothing):
     assert line_dedup.remove_repeated_lines(nothing).count() == 0
 
 
+def test_repeated_short_lines_go(spark):
+    rows = [(1, "Read more\n\none two three four"), (2, "Read more\n\nRead\nRead more now"),
+            (3, "one  two three four\nRead\none two three four five\n")]
+    found = by_id(line_dedup.remove_repeated_lines(
+        spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {k: r["text"] for k, r in found.items()} == {
+        1: rows[0][1], 2: "\nRead\nRead more now", 3: "one two three four five\n"}
+
+
 def test_benchmark_text_is_found_whole_and_in_blocks(spark, documents, texts, nothing):
     items = [(0, " ".join(texts[4].split()[:30]).upper()), (1, "Two!"), (2, None), (3, "..."),
              (4, words(99, 50)), (None, "one")]
