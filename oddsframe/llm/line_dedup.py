@@ -20,8 +20,9 @@ CLASSES = 1 << 14
 
 
 def split_lines(documents: DataFrame) -> DataFrame:
-    """All lines: ``doc_id, line_no, line_key, line``."""
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    """All lines: ``doc_id, text_key, line_no, line_key, line``."""
+    lines = documents.select("doc_id", F.xxhash64("text").alias("text_key"),
+                             F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return lines.withColumn("line_key", F.xxhash64("line"))
 
 
@@ -105,16 +106,16 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame
 
 
 def find_repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The lines to remove: ``doc_id`` and ``line_no`` (from 0).
+    """The lines to remove: ``doc_id``, ``text_key`` (a hash of the text) and ``line_no`` (from 0).
 
-    A line goes if an earlier one, by ``doc_id`` and then position, is equal
+    A line goes if an earlier one, by ``doc_id``, ``text_key`` and position, is equal
     or similar, whether or not that one goes too. A line of one to four words is
     similar only to lines of the same words. Lines without words stay.
     """
     lines = split_lines(documents)
     has_words = F.col("line").rlike("[^ \\t\\r\\x0b\\x0c]")
     places = write_down(lines.where(has_words).select(
-        "line_key", F.struct("doc_id", "line_no").alias("place")), "line-places")
+        "line_key", F.struct("doc_id", "text_key", "line_no").alias("place")), "line-places")
     firsts = places.groupBy("line_key").agg(F.min("place").alias("first"),
                                             F.count("*").alias("copies"))
     pairs = similar_lines(lines, similarity)
@@ -124,20 +125,21 @@ def find_repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) ->
     known = (firsts.join(nearby, "line_key", "left").where("copies > 1 or near is not null")
              .select("line_key", F.least("first", F.coalesce("near", "first")).alias("earliest")))
     return (places.join(known, "line_key").where("place > earliest")
-            .select("place.doc_id", "place.line_no").distinct())
+            .select("place.*").distinct())
 
 
 def remove_repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``documents`` without the lines of ``find_repeated_lines``; adds ``n_removed_lines``.
 
     Every row stays; one whose lines all go has an empty text. Null texts stay
-    null. A null ``doc_id`` comes first, and rows that share an id lose the same
-    line numbers.
+    null. A null ``doc_id`` comes first. Rows that share both id and text count as
+    one row and lose the same lines.
     """
-    gone = find_repeated_lines(documents, similarity).groupBy("doc_id").agg(
+    gone = find_repeated_lines(documents, similarity).groupBy(
+        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
         F.collect_list("line_no").alias("_gone"))
-    marked = documents.drop("n_removed_lines").join(
-        gone.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
+    marked = documents.drop("n_removed_lines").join(gone, same, "left")
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line, i: ~F.array_contains("_gone", i))
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))

@@ -103,6 +103,15 @@ def test_repeated_short_lines_go(spark):
         1: rows[0][1], 2: "\nRead\nRead more now", 3: "one two three four five\n"}
 
 
+def test_rows_that_share_an_id_lose_only_their_own_repeated_lines(spark):
+    rows = [(i, t) for i in (None, 7) for t in (f"first {i}\nshared {i}", f"shared {i}\nlast {i}")]
+    found = line_dedup.remove_repeated_lines(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    lines = [line for r in found for line in r["text"].split("\n") if line]
+    assert sorted(lines) == sorted({line for _, t in rows for line in t.split("\n")})
+    assert sum(r["n_removed_lines"] for r in found) == 2
+
+
 def test_benchmark_text_is_found_whole_and_in_blocks(spark, documents, texts, nothing):
     items = [(0, " ".join(texts[4].split()[:30]).upper()), (1, "Two!"), (2, None), (3, "..."),
              (4, words(99, 50)), (None, "one")]
