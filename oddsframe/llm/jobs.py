@@ -12,9 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsframe.llm import (bpe, decontamination, language_model, line_dedup,
+from oddsframe.llm import (bpe, collocations, decontamination, language_model, line_dedup,
                            near_duplicates, quality_classifier, quality_rules, repeated_passages,
-                           sharding, web_archive)
+                           sharding, vector_search, vectors, web_archive, whitening)
 from oddsframe.session import fresh_dir, table_path
 
 SHARDS = 8
@@ -114,3 +114,31 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.select(
         F.col("page_id").cast(kind), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast(kind))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five embeddings most similar to each fiftieth one, by inner product."""
+    rows = vectors.on_grid(_read(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
+    return vector_search.best_matches(rows, rows.where("vec_id % 50 = 0"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings along the four directions of greatest variance, scaled to unit variance."""
+    rows = vectors.on_grid(_read(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
+    model = whitening.fit_whitening(rows)
+    n, sums = F.lit(model.count).cast("long"), F.lit([int(s) for s in model.sums]).cast("array<long>")
+    gaps = F.zip_with("embedding", sums, lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"),
+                            lambda total, g: F.try_add(total, F.try_multiply(g, g)))
+    explained = F.lit([float(e) for e in model.explained]).cast("array<double>")
+    return whitening.whiten(rows, model).select(
+        "vec_id", n.alias("n"), deviation.alias("deviation"),
+        F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"))
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stick together most."""
+    return collocations.find_collocations(_read(spark, tables_dir, "documents"))
