@@ -24,8 +24,8 @@ LONGEST = 5
 LEAST = 100
 # Texts whose suffixes are counted together before they are written.
 RUN_BYTES = 8 << 20
-# Text whose suffixes one sorting task gets, on average.
-RANGE_BYTES = 16 << 20
+# The text whose suffixes a sorting task gets, on average.
+RANGE_BYTES = 8 << 20
 
 # A-Z become a-z, blanks become NUL and the ends of pieces become line feeds. As
 # no byte sorts below NUL, all suffixes that begin with the same words are
@@ -124,7 +124,8 @@ def count_phrases(suffix_counts: DataFrame, tasks: int, longest: int = LONGEST,
     ``phrase`` (words joined by NUL) and its exact count ``f``.
 
     Only phrases at the ends of a task's range can continue in another task.
-    Their counts are always reported and added up.
+    Their counts are always reported and added up. So is that of the empty
+    phrase, which begins every suffix: it is the number of words.
     """
     def sort(batches):
         tables = [pa.Table.from_batches([b]) for b in batches]
@@ -136,7 +137,7 @@ def count_phrases(suffix_counts: DataFrame, tasks: int, longest: int = LONGEST,
             part = table.filter(pc.equal(table["lang"], name)) if len(set(languages)) > 1 else table
             suffix = pa.concat_arrays(part["suffix"].chunks)
             counts, words = part["n"].to_numpy(), _numbered(suffix, longest)
-            found = {}
+            found = {b"": int(counts.sum())}
             for row, length, total in frequent_starts(words, counts, least):
                 found[_GAP.join(suffix[row].as_py().split(_GAP)[:length])] = total
             edges = pc.min_max(suffix)
@@ -155,7 +156,7 @@ def count_phrases(suffix_counts: DataFrame, tasks: int, longest: int = LONGEST,
     return parts.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
 
 
-def score_phrases(counts: DataFrame, totals: DataFrame) -> DataFrame:
+def score_phrases(counts: DataFrame) -> DataFrame:
     """Judge each phrase of two words or more by its weakest cut.
 
     A cut parts a phrase of count ``a`` into two of counts ``l`` and ``r``; its
@@ -172,6 +173,7 @@ def score_phrases(counts: DataFrame, totals: DataFrame) -> DataFrame:
                        joined(F.slice("words", F.col("k") + 1, F.size("words"))).alias("rest"))
     first = counts.select("lang", F.col("phrase").alias("first"), F.col("f").alias("l"))
     rest = counts.select("lang", F.col("phrase").alias("rest"), F.col("f").alias("r"))
+    totals = counts.where(F.length("phrase") == 0).select("lang", F.col("f").alias("n"))
     known = cuts.join(first, ["lang", "first"]).join(rest, ["lang", "rest"]).join(totals, "lang")
     exact = known.withColumns({c: F.col(c).cast("decimal(18,0)") for c in "alrn"})
     score = F.expr("(cast(1000 as decimal(4,0)) * a * n) div (l * r)")
@@ -226,12 +228,11 @@ def find_collocations(documents: DataFrame, longest: int = LONGEST, least: int =
     ``und``, and a null text has no words. Equal scores are ordered by count,
     then by the phrase's bytes. Other columns play no part.
     """
-    found = write_down(count_suffixes(documents, longest, text, language), "suffixes")
-    totals = found.groupBy("lang").agg(F.sum("n").alias("n"))
-    size = found.agg(F.sum(F.octet_length("suffix"))).first()[0] or 0
-    tasks = size // (longest * RANGE_BYTES) + 1
-    counts = write_down(count_phrases(found, tasks, longest, least), "phrase-counts")
-    scored = drop_fragments(score_phrases(counts, totals))
+    size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    counts = write_down(
+        count_phrases(count_suffixes(documents, longest, text, language),
+                      size // RANGE_BYTES + 1, longest, least), "phrase-counts")
+    scored = drop_fragments(score_phrases(counts))
     readable = F.replace(F.replace(F.decode("phrase", "UTF-8"), F.lit("\0"), F.lit(" ")),
                          F.lit("\t"), F.lit("\0"))
     return first_of_each(scored.withColumn("phrase", readable), top).select(

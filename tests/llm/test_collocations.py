@@ -71,7 +71,9 @@ def test_counts_do_not_depend_on_the_number_of_ranges(texts, rows, tasks):
     counts = collocations.count_phrases(collocations.count_suffixes(texts), tasks, least=8)
     found = {(r["lang"], tuple(bytes(r["phrase"]).decode().replace("\t", "\n").replace("\0", " ")
                                .replace("\n", "\0").split(" "))): r["f"] for r in counts.collect()}
-    assert found == {p: a for p, a in counted(rows)[0].items() if a >= 8}
+    phrases, words = counted(rows)
+    totals = {(lang, ("",)): n for lang, n in words.items()}
+    assert found == {p: a for p, a in (phrases | totals).items() if a >= 8}
 
 
 def test_no_texts(spark):
