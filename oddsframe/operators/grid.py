@@ -28,6 +28,13 @@ def _quoted(literal: str) -> str:
     return "\\Q" + literal + "\\E"
 
 
+def _visible_providers(elements: Column) -> Column:
+    """Class attributes of the provider cells that are not hidden, in page order."""
+    return F.transform(
+        F.filter(elements, lambda e: (e["selector"] == "." + HLTV_PROVIDER_CLASS)
+                 & ~e["class_attr"].contains(HLTV_HIDDEN)), lambda e: e["class_attr"])
+
+
 def count_providers(pages: DataFrame) -> DataFrame:
     """Add ``n_providers`` and ``providers`` from each page's provider cells.
 
@@ -36,71 +43,80 @@ def count_providers(pages: DataFrame) -> DataFrame:
     characters, sorted.
     """
     parsed = select_elements(pages, {"html": ["." + HLTV_PROVIDER_CLASS]}, drop=False)
-    visible = F.filter("html_elements", lambda e: ~e["class_attr"].contains(HLTV_HIDDEN))
-    return (parsed.withColumn("_visible", visible)
+    return (parsed.withColumn("_visible", _visible_providers(F.col("html_elements")))
             .withColumn("n_providers", F.size("_visible").cast("long"))
             .withColumn("providers", F.array_sort(F.transform(
-                "_visible", lambda e: F.substring(e["class_attr"], HLTV_PROVIDER_PREFIX_LEN + 1,
-                                                  1 << 30))))
+                "_visible", lambda c: F.substring(c, HLTV_PROVIDER_PREFIX_LEN + 1, 1 << 30))))
             .drop("_visible", "html_elements"))
 
 
-def split_sections(pages: DataFrame) -> DataFrame:
-    """One row per section: the HTML from each section marker to the next.
-
-    Adds ``section_no`` (from 1), ``section_html`` and ``cell_pieces``: the
-    section split at ``/td>``, keeping pieces that contain a price cell, each
-    with its ``/td>`` put back.
-    """
-    pieces = F.split(F.col("html"), _quoted(HLTV_SECTION_MARKER), -1)
-    sections = F.transform(F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0))),
-                           lambda p, j: F.struct((j + 1).alias("section_no"),
-                                                 F.concat(F.lit(HLTV_SECTION_MARKER), p)
-                                                 .alias("section_html")))
-    keep = [c for c in pages.columns if c != "html"]
-    rows = A.explode_rows(pages.withColumn("_sections", sections), "_sections", "s", *keep)
-    cells = F.transform(
-        F.filter(F.split(F.col("s.section_html"), _quoted(HLTV_CELL_END), -1),
+def _cell_pieces(section: Column) -> Column:
+    """A section cut at ``/td>``: the pieces with a price cell, each with its end put back."""
+    return F.transform(
+        F.filter(F.split(section, _quoted(HLTV_CELL_END), -1),
                  lambda p: p.contains(HLTV_CELL_MARKER)),
         lambda p: F.concat(p, F.lit(HLTV_CELL_END)))
-    return rows.select(*keep, "s.section_no", "s.section_html", cells.alias("cell_pieces"))
 
 
-def read_sections(sections: DataFrame) -> DataFrame:
-    """Parse each section's HTML and its cell pieces.
+def read_sections(pages: DataFrame) -> DataFrame:
+    """One row per section: the markup from each section header to the next.
 
-    Adds ``tournament_name`` (text of the first child of the section's
-    header), ``teams`` and ``formats`` (texts of ``div.team-name`` and
-    ``div.bet-best-of``, in order, untrimmed) and ``cells``: per piece, the
-    bookmaker (after the last hyphen of the first top-level class containing
-    the provider class, else 'Not Found') and the piece's text.
+    A page goes through the markup parser once, in fragments: what stands before
+    the first section, the sections, and their price cells. Adds ``n_providers``
+    of the page, ``section_no`` (from 1), ``section_text``, ``tournament_name``
+    (text of the first child of the section's header), ``teams`` and ``formats``
+    (texts of ``div.team-name`` and ``div.bet-best-of``, in order, untrimmed) and
+    ``cells``: per price cell the bookmaker (after the last hyphen of the first
+    top-level class containing the provider class, else 'Not Found') and the
+    cell's text.
     """
-    parsed = select_elements(sections, {
-        "section_html": [".event-header", f"div.{HLTV_TEAM_CLASS}", f"div.{HLTV_FORMAT_CLASS}"],
+    keep = [c for c in pages.columns if c != "html"]
+    parts = F.split(F.col("html"), _quoted(HLTV_SECTION_MARKER), -1)
+    fragments = F.transform(parts, lambda p, i: F.when(i == 0, p).otherwise(
+        F.concat(F.lit(HLTV_SECTION_MARKER), p)))
+    pages = A.materialize(pages, {"fragments": fragments}).drop("html")
+    pages = A.materialize(pages, {"_cells": F.transform(
+        "fragments", lambda f, i: F.when(i == 0, F.array().cast("array<string>"))
+        .otherwise(_cell_pieces(f)))})
+    pages = pages.select(*keep, "fragments", F.flatten("_cells").alias("cell_pieces"),
+                         F.transform("_cells", F.size).alias("_counts"))
+    parsed = select_elements(pages, {
+        "fragments": [":root", "." + HLTV_PROVIDER_CLASS, ".event-header",
+                      f"div.{HLTV_TEAM_CLASS}", f"div.{HLTV_FORMAT_CLASS}"],
         "cell_pieces": [":root", "*"]})
-    els = F.col("section_html_elements")
+
+    before = lambda i: F.aggregate(F.slice("_counts", F.lit(1), i), F.lit(0), lambda n, c: n + c)
+    sections = F.transform("fragments_elements", lambda elements, i: F.struct(
+        i.alias("section_no"), elements.alias("elements"),
+        A.take(F.col("cell_pieces_elements"), before(i), F.get("_counts", i)).alias("cells")))
+    providers = _visible_providers(F.flatten("fragments_elements"))
+    rows = A.explode_rows(
+        parsed.withColumns({"n_providers": F.size(providers).cast("long"), "_sections": sections}),
+        "_sections", "s", *keep, "n_providers").where("s.section_no > 0")
 
     def texts(selector: str) -> Column:
-        return F.transform(F.filter(els, lambda e: e["selector"] == selector),
+        return F.transform(F.filter("s.elements", lambda e: e["selector"] == selector),
                            lambda e: e["raw_text"])
 
-    header = F.get(F.filter(els, lambda e: e["selector"] == ".event-header"), 0)
+    def first(elements: Column | str, selector: str) -> Column:
+        return F.get(F.filter(elements, lambda e: e["selector"] == selector), 0)
 
-    def cell(piece_els: Column) -> Column:
-        tops = F.filter(piece_els, lambda e: (e["depth"] == 0) & e["class_attr"].isNotNull())
+    def cell(piece: Column) -> Column:
+        tops = F.filter(piece, lambda e: (e["depth"] == 0) & e["class_attr"].isNotNull())
         classes = F.transform(tops, lambda e: F.array_join(
             F.filter(F.split(e["class_attr"], r"\s+"), lambda c: c != ""), " "))
         provider = F.get(F.filter(classes, lambda c: c.contains(HLTV_PRICE_PROVIDER)), 0)
-        root = F.get(F.filter(piece_els, lambda e: e["selector"] == ":root"), 0)
         return F.struct(F.coalesce(F.substring_index(provider, "-", -1), F.lit(HLTV_NOT_FOUND))
-                        .alias("bookmaker"), root["raw_text"].alias("price_text"))
+                        .alias("bookmaker"), first(piece, ":root")["raw_text"].alias("price_text"))
 
-    return A.materialize(parsed, {
-        "tournament_name": header["first_child_text"],
+    return A.materialize(rows, {
+        "section_no": F.col("s.section_no"),
+        "section_text": first("s.elements", ":root")["text"],
+        "tournament_name": first("s.elements", ".event-header")["first_child_text"],
         "teams": texts(f"div.{HLTV_TEAM_CLASS}"),
         "formats": texts(f"div.{HLTV_FORMAT_CLASS}"),
-        "cells": F.transform("cell_pieces_elements", cell),
-    }).drop("section_html_elements", "cell_pieces_elements")
+        "cells": F.transform("s.cells", cell),
+    }).drop("s")
 
 
 def label_and_pair(sections: DataFrame) -> DataFrame:
@@ -108,7 +124,8 @@ def label_and_pair(sections: DataFrame) -> DataFrame:
 
     Needs ``n_providers``, ``teams``, ``formats`` and ``cells``. Adds
     ``visible`` (numbered cells with team and format), ``pairs`` and
-    ``problem``: null for a readable section, else why it is rejected.
+    ``problem``: null for a readable section, else why it is rejected. Only
+    rejected sections keep their ``section_text``.
     """
     n = F.col("n_providers").cast("int")
     visible = F.filter("cells", lambda c: ~c["bookmaker"].contains(HLTV_HIDDEN))
@@ -137,4 +154,5 @@ def label_and_pair(sections: DataFrame) -> DataFrame:
     return (sections.withColumn("problem", F.coalesce(
         F.col("problem"),
         F.when(F.exists("pairs", lambda p: ~p["paired"]), F.lit("unpaired cell"))))
+        .withColumn("section_text", F.when(F.col("problem").isNotNull(), F.col("section_text")))
         .drop("_vis"))

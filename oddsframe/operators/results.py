@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oddsframe.functions import arrays as A
 from oddsframe.functions.patterns import RESULTS_HEADLINE, RESULTS_ITEM
 from oddsframe.functions.times import heading_date
 from oddsframe.schemas import RESULT_COLUMNS, WIN_ORDER_COLUMNS
@@ -44,19 +45,25 @@ def mean_heading_date(elements: DataFrame) -> DataFrame:
 def result_items(elements: DataFrame) -> DataFrame:
     """Non-empty result items with their lines split and validity checked.
 
-    Adds ``lines`` and ``valid``: exactly five lines, the second ``a - b``
-    with non-negative integers that fit an int.
+    Adds the fields of an item and ``valid``: exactly five lines, the second
+    ``a - b`` with non-negative integers that fit an int.
     """
-    items = (elements.where((F.col("selector") == RESULTS_ITEM) & F.col("text").isNotNull()
-                            & (F.col("text") != ""))
-             .select("snapshot_id", "pos", "text", F.split("text", "\n", -1).alias("lines")))
+    return split_items(elements.where(
+        (F.col("selector") == RESULTS_ITEM) & F.col("text").isNotNull() & (F.col("text") != ""))
+        .select("snapshot_id", "pos", "text"))
+
+
+def split_items(items: DataFrame) -> DataFrame:
+    """Result items with what their ``text`` says; see ``result_items``."""
+    rest = items.columns
+    items = items.withColumn("lines", F.split("text", "\n", -1))
     score = F.get("lines", 1)
     a = F.regexp_extract(score, _SCORE, 1).try_cast("int")
     b = F.regexp_extract(score, _SCORE, 2).try_cast("int")
     valid = (F.size("lines") == 5) & F.coalesce(score.rlike(_SCORE), F.lit(False)) \
         & a.isNotNull() & b.isNotNull()
     return items.select(
-        "snapshot_id", "pos", "text", valid.alias("valid"),
+        *rest, valid.alias("valid"),
         F.get("lines", 0).alias("team_1"), F.get("lines", 2).alias("team_2"),
         a.alias("team_1_score"), b.alias("team_2_score"),
         F.get("lines", 3).alias("tournament"), F.get("lines", 4).alias("matchtype"))
@@ -99,14 +106,42 @@ def keyed_results(elements: DataFrame, captures: DataFrame) -> DataFrame:
     """One row per content key: the newest occurrence on a dated page wins.
 
     ``captures`` gives ``snapshot_id, captured_at``. Copies of an element need
-    no separate pass: they carry the same key and order. Returns the result
-    columns plus the winning order (``win_captured_at, win_snapshot_id,
-    win_pos``). The shuffle on ``hash_id`` is preceded by a map-side partial
-    ``max_by``, so a key repeated on many captures is reduced before it moves.
+    no separate pass: they carry the same key and order.
     """
     dates = mean_heading_date(elements)
     pages = dates.join(captures.select("snapshot_id", "captured_at"), "snapshot_id")
-    items = result_items(elements).where("valid").join(pages, "snapshot_id")
+    return newest_of_each(result_items(elements).where("valid").join(pages, "snapshot_id"))
+
+
+def keyed_results_of_pages(pages: DataFrame) -> DataFrame:
+    """As ``keyed_results``, from pages that hold their parsed elements.
+
+    ``pages`` gives ``snapshot_id, captured_at, html_elements``. A page is dated
+    and its items are read in its own row, so only the keyed results shuffle.
+    """
+    def chosen(name: str) -> Column:
+        return F.filter("html_elements", lambda e: e["selector"] == "." + name)
+
+    times = F.filter(F.transform(chosen(RESULTS_HEADLINE), lambda e: heading_date(e["text"])),
+                     lambda t: t.isNotNull())
+    dated = A.materialize(pages, {"_times": times, "_items": chosen(RESULTS_ITEM)})
+    total = F.aggregate("_times", F.lit(0).cast("long"), lambda n, t: n + t)
+    page_time = F.when(F.size("_times") > 0, F.floor(total / F.size("_times")).cast("long"))
+    items = A.explode_rows(dated.withColumn("page_time", page_time).where("page_time is not null"),
+                           "_items", "i", "snapshot_id", "captured_at", "page_time")
+    items = items.select("snapshot_id", "captured_at", "page_time",
+                         F.col("i.pos").cast("int").alias("pos"), F.col("i.text").alias("text"))
+    return newest_of_each(split_items(items.where("text != ''")).where("valid"))
+
+
+def newest_of_each(items: DataFrame) -> DataFrame:
+    """The newest of the dated items with the same text, as a keyed result.
+
+    Returns the result columns plus the winning order (``win_captured_at,
+    win_snapshot_id, win_pos``). The shuffle on ``hash_id`` is preceded by a
+    map-side partial ``max_by``, so a key repeated on many captures is reduced
+    before it moves.
+    """
     row = F.struct(F.md5("text").alias("hash_id"), "team_1", "team_2", "team_1_score",
                    "team_2_score", "tournament", "matchtype",
                    F.col("page_time").alias("match_time"),

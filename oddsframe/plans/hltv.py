@@ -26,18 +26,14 @@ def provider_counts(snapshots: DataFrame) -> DataFrame:
 def sections(snapshots: DataFrame) -> DataFrame:
     """Every section of every grid page, read, labelled and paired.
 
-    One parse of each page for its provider cells and one of each section;
-    the page's provider count travels with its sections, so nothing shuffles.
+    The page's provider count travels with its sections, so nothing shuffles.
     """
-    pages = grid.count_providers(hltv_pages(snapshots)).drop("providers")
-    read = grid.read_sections(grid.split_sections(pages))
-    return grid.label_and_pair(read)
+    return grid.label_and_pair(grid.read_sections(hltv_pages(snapshots)))
 
 
 def split_sections(snapshots: DataFrame) -> DataFrame:
     """``snapshot_id, section_no, tournament_name, teams, formats`` per section."""
-    pages = hltv_pages(snapshots).withColumn("n_providers", F.lit(0).cast("long"))
-    read = grid.read_sections(grid.split_sections(pages))
+    read = grid.read_sections(hltv_pages(snapshots))
     return read.select(F.col("snapshot_id").cast("long"), F.col("section_no").cast("int"),
                        "tournament_name", "teams", "formats")
 
@@ -113,9 +109,10 @@ def hltv_rejects_detail(snapshots: DataFrame) -> DataFrame:
 
 def hltv_rejects(snapshots: DataFrame, secs: DataFrame | None = None) -> DataFrame:
     """Sections that cannot be read: no visible bookmaker, too few teams or formats,
-    or an unpaired cell. ``secs`` are the judged sections if already computed."""
+    or an unpaired cell. ``raw`` is the section's text as the page shows it.
+    ``secs`` are the judged sections if already computed."""
     secs = (sections(snapshots) if secs is None else secs).where(F.col("problem").isNotNull())
     return secs.select(F.col("snapshot_id").cast("long"), "feed",
                        F.col("section_no").cast("int").alias("pos"),
                        F.col("problem").alias("reason"),
-                       F.col("tournament_name").alias("raw"))
+                       F.col("section_text").alias("raw"))

@@ -19,7 +19,7 @@ from oddsframe.functions.patterns import (BACKFILL_END, BACKFILL_START, BACKFILL
 from oddsframe.functions.times import heading_date
 from oddsframe.operators import results as R
 from oddsframe.schemas import RESULT_COLUMNS, WIN_ORDER_COLUMNS
-from oddsframe.sources.markup import extract_elements, select_elements
+from oddsframe.sources.markup import select_elements
 
 RESULTS_FEED = "hltv_results"
 
@@ -44,15 +44,17 @@ def match_results(elements: DataFrame, snapshots: DataFrame, with_order: bool =
     return keyed if with_order else keyed.select(*RESULT_COLUMNS)
 
 
-def html_elements(snapshots: DataFrame) -> DataFrame:
-    """Headings and result items extracted from results pages stored as HTML."""
-    pages = results_pages(snapshots).where(F.col("html").isNotNull())
-    return extract_elements(pages, ["." + RESULTS_HEADLINE, "." + RESULTS_ITEM]).drop("raw_text")
+def page_elements(pages: DataFrame) -> DataFrame:
+    """Each page with its headings and result items as ``html_elements``, in place of ``html``."""
+    return select_elements(pages, {"html": ["." + RESULTS_HEADLINE, "." + RESULTS_ITEM]})
 
 
 def match_results_from_html(snapshots: DataFrame, with_order: bool = False) -> DataFrame:
-    """Keyed, dated results from results pages stored as HTML."""
-    return match_results(html_elements(snapshots), snapshots, with_order)
+    """Keyed, dated results from results pages stored as HTML, each parsed once."""
+    pages = results_pages(snapshots).where(F.col("html").isNotNull())
+    keyed = R.keyed_results_of_pages(
+        page_elements(pages.select("snapshot_id", "captured_at", "html")))
+    return keyed if with_order else keyed.select(*RESULT_COLUMNS)
 
 
 def results_rejects(snapshots: DataFrame, elements: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ def results_rejects(snapshots: DataFrame, elements: DataFrame) -> DataFrame:
 
     others = pages.join(known, "snapshot_id", "left_anti").select(
         "snapshot_id", F.coalesce("html", F.lit("")).alias("html"))
-    parsed = select_elements(others, {"html": ["." + RESULTS_HEADLINE, "." + RESULTS_ITEM]})
+    parsed = page_elements(others)
     dated = F.exists("html_elements", lambda e: (e["selector"] == "." + RESULTS_HEADLINE)
                      & heading_date(e["text"]).isNotNull())
     page = F.struct(F.lit(-1).alias("pos"), F.lit("date").alias("reason"),

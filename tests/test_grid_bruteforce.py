@@ -18,7 +18,7 @@ from html.parser import HTMLParser
 import pyarrow.parquet as pq
 import pytest
 
-from oddsframe.plans import hltv
+from oddsframe.plans import hltv, results
 from oddsframe.sources.tables import Tables
 
 SECTION = '<div class="event-header'
@@ -198,3 +198,22 @@ def test_grid_steps_equal_a_page_by_page_reading(spark, data_dir, folder):
         got, want = _spark_rows(spark, tables_dir, step), expected[step]
         missing, extra = want - got, got - want
         assert not missing and not extra, (step, list(missing)[:2], list(extra)[:2])
+
+
+def arrow_stages(frame):
+    return frame._jdf.queryExecution().executedPlan().toString().count("MapInArrow")
+
+
+def test_markup_passes_the_parser_once(spark, snapshot):
+    pages = snapshot([(1, "hltv", None, "<p></p>")])
+    assert arrow_stages(hltv.hltv_odds(pages)) == 1
+    assert arrow_stages(results.match_results_from_html(pages)) == 1
+
+
+def test_rejected_sections_keep_their_text(snapshot):
+    page = ('<td class="provider-cell a"></td><div class="event-header"><a>Cup &amp; Co</a></div>'
+            '<div class="team-name">Alpha</div>'
+            '<td class="odds betting-list-odds betting-list-odds-provider-x">1.5</td>')
+    row = hltv.hltv_rejects(snapshot([(1, "hltv", None, page)])).first()
+    assert row["reason"] == "too few teams or formats"
+    assert row["raw"].split("\n") == ["Cup & Co", "Alpha", "1.5"]
