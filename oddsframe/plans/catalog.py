@@ -20,14 +20,15 @@ from oddsframe.functions.prices import to_price
 from oddsframe.operators import lines as L
 from oddsframe.operators import results as R
 from oddsframe.operators.rejects import union_rejects
-from oddsframe.plans import egb, feeds, ggbet, hltv, ingest, price_studies, rivalry
+from oddsframe.plans import (egb, fair_prices as _fair_prices, feeds, ggbet, hltv, ingest,
+                             price_history, price_studies, rivalry, teams)
 from oddsframe.plans import results as P
 from oddsframe.schemas import RESULT_COLUMNS
 from oddsframe.session import fresh_dir, table_path
 from oddsframe.sources.markup import extract_elements as _extract_elements
 from oddsframe.sources.odds_csv import load_odds_history as _load_odds_history
 from oddsframe.sources.tables import Tables
-from oddsframe.streaming import incremental
+from oddsframe.streaming import incremental, price_moves
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
@@ -458,6 +459,66 @@ def odds_with_results(spark, tables_dir):
     return price_studies.odds_with_results(quotes, upsert_results(spark, tables_dir))
 
 
+def odds_with_form(spark, tables_dir):
+    """Every quote with both teams' recent record as known at that moment."""
+    return price_studies.odds_with_form(union_feeds(spark, tables_dir),
+                                        upsert_results(spark, tables_dir))
+
+
+def source_accuracy(spark, tables_dir):
+    """Which sources' prices foretold winners best, each compared with the others."""
+    return price_studies.source_accuracy(odds_with_results(spark, tables_dir))
+
+
 def football_price_calibration(spark, tables_dir):
     """How often football prices of each size came true and what they paid."""
     return price_studies.football_price_calibration(_t(spark, tables_dir).odds_csv_lines())
+
+
+def price_intervals(spark, tables_dir):
+    """Spans of captures in which a source's prices for a match did not change."""
+    return price_history.price_intervals(price_studies.collected_quotes(
+        _t(spark, tables_dir).snapshots(), zero_seconds=True))
+
+
+def best_price_over_time(spark, tables_dir):
+    """The best open prices on each pair of teams at every moment, and who offered them."""
+    return price_history.best_price_over_time(
+        price_studies.collected_quotes(_t(spark, tables_dir).snapshots()))
+
+
+def price_shocks(spark, tables_dir):
+    """The days by which a team's chances, as priced, had lastingly risen or fallen."""
+    return price_history.price_shocks(union_feeds(spark, tables_dir))
+
+
+def fair_prices(spark, tables_dir):
+    """Every quote with the chances behind its prices, freed of the bookmaker's margin."""
+    return _fair_prices.fair_prices(union_feeds(spark, tables_dir))
+
+
+def price_quantiles(spark, tables_dir):
+    """How each source's prices are spread by month, from stored daily summaries."""
+    path = fresh_dir(spark, "price-summaries")
+    _fair_prices.add_price_summaries(union_feeds(spark, tables_dir), path)
+    return _fair_prices.monthly_price_quantiles(spark, path)
+
+
+def streamed_price_moves(spark, tables_dir):
+    """Alerts on changed chances, from streaming every capture once."""
+    work = fresh_dir(spark, "price-moves")
+    price_moves.stream_price_moves(spark, _stream_source(tables_dir), f"{work}/out",
+                                   f"{work}/checkpoint", base_path=tables_dir)
+    return price_moves.read_price_moves(spark, f"{work}/out")
+
+
+# -- teams --------------------------------------------------------------------
+
+def canonical_teams(spark, tables_dir):
+    """One name for each team across all odds feeds and the results."""
+    return teams.canonical_teams(union_feeds(spark, tables_dir), upsert_results(spark, tables_dir))
+
+
+def team_ratings(spark, tables_dir):
+    """How strong each team is, judged by all known results and its opponents' strength."""
+    return teams.team_ratings(upsert_results(spark, tables_dir))

@@ -83,23 +83,28 @@ def best_prices(snapshots: DataFrame) -> DataFrame:
                           (1 / F.col("best_1") + 1 / F.col("best_2")).alias("book_sum"))
 
 
-def collected_quotes(snapshots: DataFrame) -> DataFrame:
-    """The quotes of all feeds, each match put in the year or on the day its page means."""
+def collected_quotes(snapshots: DataFrame, zero_seconds: bool = False) -> DataFrame:
+    """The quotes of all feeds, each match put in the year or on the day its page means.
+
+    With ``zero_seconds`` no match time carries the seconds of its capture.
+    """
     return union_feeds(egb.egb_odds(snapshots, year="nearest"),
                        ggbet.ggbet_odds(snapshots, year="nearest"),
-                       rivalry.rivalry_odds(snapshots, absolute_dates=True),
+                       rivalry.rivalry_odds(snapshots, absolute_dates=True,
+                                            zero_seconds=zero_seconds),
                        hltv.hltv_odds(snapshots))
 
 
-def _team(name: str) -> Column:
+def team_name(name: str) -> Column:
+    """A team's name without outer white space and differences of case."""
     return F.lower(F.regexp_replace(name, r"(?U)^\s+|\s+\z", ""))
 
 
 def _by_pair(rows: DataFrame) -> DataFrame:
     """Rows with both teams, and the pair (``_a``, ``_b``) whatever their order."""
     return (rows.where(F.col("team_1").isNotNull() & F.col("team_2").isNotNull())
-            .withColumns({"_a": F.least(_team("team_1"), _team("team_2")),
-                          "_b": F.greatest(_team("team_1"), _team("team_2"))}))
+            .withColumns({"_a": F.least(team_name("team_1"), team_name("team_2")),
+                          "_b": F.greatest(team_name("team_1"), team_name("team_2"))}))
 
 
 def odds_with_results(quotes: DataFrame, results: DataFrame) -> DataFrame:
@@ -113,7 +118,7 @@ def odds_with_results(quotes: DataFrame, results: DataFrame) -> DataFrame:
     dated = (_by_pair(results.where(F.col("match_time") != MISSING))
              .groupBy("_a", "_b", F.col("match_time").alias("result_time"))
              .agg(F.min(F.struct("hash_id", "team_1_score", "team_2_score",
-                                 _team("team_1").alias("first"))).alias("r")))
+                                 team_name("team_1").alias("first"))).alias("r")))
     order = Window.partitionBy("_a", "_b").orderBy("result_time")
     when = F.col("result_time")
     spans = dated.withColumns({"_from": F.lag("result_time").over(order) + when,
@@ -128,7 +133,7 @@ def odds_with_results(quotes: DataFrame, results: DataFrame) -> DataFrame:
         (F.abs(F.col("_time") - when) <= DATE_TOLERANCE)
         & (F.col("_from").isNull() | (twice >= F.col("_from")))
         & (F.col("_to").isNull() | (twice < F.col("_to"))))
-    same = _team("team_1") == F.col("r.first")
+    same = team_name("team_1") == F.col("r.first")
     return found.select(
         *quotes.columns, "r.hash_id",
         F.when(same, F.col("r.team_1_score")).otherwise(F.col("r.team_2_score")).alias("team_1_score"),
@@ -159,3 +164,74 @@ def football_price_calibration(lines: DataFrame) -> DataFrame:
                  F.sum("chance").alias("implied_wins"),
                  (F.sum(F.when(F.col("hit"), F.col("price")).otherwise(0.0)) / F.count("*"))
                  .alias("return_rate")))
+
+
+# What counts as a team's form: its results of the last 90 days, but for the
+# last three. Result dates are page averages, so later ones could tell how the
+# quoted match itself ended.
+FORM_FROM, FORM_TO = 90 * 86400, 3 * 86400
+
+
+def team_records(results: DataFrame, moments: DataFrame) -> DataFrame:
+    """``matches`` and ``wins`` of each ``team`` in the time before each ``moment`` (see above).
+
+    A team's results and the ends of the asked periods are put in one order of
+    time and counted up; a record is the difference between two of the counts.
+    So no moment is compared with single results.
+    """
+    sides = F.array(*[F.struct(team_name(f"team_{i}").alias("team"),
+                               (F.col(f"team_{i}_score") > F.col(f"team_{3 - i}_score"))
+                               .cast("long").alias("won")) for i in (1, 2)])
+    played = (results.where((F.col("match_time") != MISSING)
+                            & (team_name("team_1") != team_name("team_2")))
+              .select(F.col("match_time").alias("at"), F.inline(sides))
+              .groupBy("team", "at").agg(F.count("*").alias("played"), F.sum("won").alias("won")))
+    nothing = F.lit(0).cast("long")
+    # At one time, a period's begin comes before the results and its end after them.
+    ends = moments.select("team", "moment", F.inline(F.array(
+        F.struct((F.col("moment") - FORM_FROM).alias("at"), F.lit(0).alias("turn"), F.lit(-1).alias("sign")),
+        F.struct((F.col("moment") - FORM_TO).alias("at"), F.lit(2).alias("turn"), F.lit(1).alias("sign")))))
+    events = ends.withColumns({"played": nothing, "won": nothing}).unionByName(
+        played.withColumn("turn", F.lit(1)), allowMissingColumns=True)
+    so_far = (Window.partitionBy("team").orderBy("at", "turn")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    counted = events.withColumns({c: F.sum(c).over(so_far) for c in ("played", "won")})
+    return counted.where("moment is not null").groupBy("team", "moment").agg(
+        F.sum(F.col("sign") * F.col("played")).alias("matches"),
+        F.sum(F.col("sign") * F.col("won")).alias("wins"))
+
+
+def odds_with_form(quotes: DataFrame, results: DataFrame) -> DataFrame:
+    """Every quote with both teams' recent record as it was known when the quote was captured."""
+    moments = (quotes.select(F.explode(F.array(team_name("team_1"), team_name("team_2"))).alias("team"),
+                             F.col("scrape_time").alias("moment"))
+               .where("team is not null").distinct())
+    records = team_records(results, moments)
+    found = quotes
+    for i in (1, 2):
+        found = found.withColumn("_team", team_name(f"team_{i}")).join(
+            records.select(F.col("team").alias("_team"), F.col("moment").alias("scrape_time"),
+                           F.col("matches").alias(f"team_{i}_matches"),
+                           F.col("wins").alias(f"team_{i}_wins")), ["_team", "scrape_time"], "left")
+    return found.select(*quotes.columns, *[
+        F.coalesce(f"team_{i}_{c}", F.lit(0).cast("long")).alias(f"team_{i}_{c}")
+        for i in (1, 2) for c in ("matches", "wins")])
+
+
+def source_accuracy(resulted: DataFrame) -> DataFrame:
+    """How well each source's prices foretold winners, and how all sources did on the same matches.
+
+    ``resulted`` are quotes with their match's score (see ``odds_with_results``).
+    A source gives a match's winner the mean chance over its quotes before the
+    match; its loss is minus the logarithm of that. Lower is better.
+    """
+    one, two = F.col("team_1_winner_odds"), F.col("team_2_winner_odds")
+    won = F.col("team_1_score") > F.col("team_2_score")
+    before = resulted.where(
+        (one > 1) & (two > 1) & (F.col("team_1_score") != F.col("team_2_score"))
+        & ((F.col("match_time") == MISSING) | (F.col("scrape_time") <= F.col("match_time"))))
+    chance = F.when(won, two).otherwise(one) / (one + two)
+    losses = before.groupBy("source", "hash_id").agg((-F.log(F.avg(chance))).alias("loss"))
+    peers = losses.withColumn("peers", F.avg("loss").over(Window.partitionBy("hash_id")))
+    return peers.groupBy("source").agg(F.count("*").alias("matches"), F.avg("loss").alias("log_loss"),
+                                       F.avg("peers").alias("peer_log_loss"))

@@ -8,6 +8,7 @@ in between.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -20,7 +21,7 @@ from oddsframe.plans import results as P
 from oddsframe.schemas import ODDS_OUTPUT, RESULT_COLUMNS
 from oddsframe.session import fresh_dir
 from oddsframe.sources.tables import Tables
-from oddsframe.streaming import incremental
+from oddsframe.streaming import incremental, price_moves
 
 
 def _bag(df, cols):
@@ -136,3 +137,88 @@ def test_results_stream_without_results_captures_keeps_the_stored_table(spark, t
         tables.results_store(), str(tmp_path / "progress"))
     stored = P.ResultsStore(spark, str(tmp_path / "store")).read()
     assert stored.count() == tables.results_store().count()
+
+
+@pytest.fixture(scope="module")
+def late_arrivals(spark, data_dir):
+    """Sample tables, and their captures as a stream whose older half arrives last."""
+    tables = Tables(spark, os.path.join(data_dir, "sf0.01"))
+    snaps = tables.snapshots()
+    middle = snaps.select(F.percentile_approx(F.unix_micros("captured_at"), 0.5)).first()[0]
+    folder = fresh_dir(spark, "late-arrivals")
+    late = F.unix_micros("captured_at") <= middle
+
+    def run(stream) -> None:
+        for number, rows in enumerate((snaps.where(~late), snaps.where(late))):
+            if not os.path.exists(f"{folder.removeprefix('file:')}/part-{number}"):
+                rows.coalesce(1).write.parquet(f"{folder}/part-{number}")
+            stream(f"{folder}/part-[0-{number}]")
+
+    return tables, run
+
+
+def test_results_stream_across_a_restart_with_late_captures(spark, late_arrivals):
+    tables, run = late_arrivals
+    work = fresh_dir(spark, "late-results")
+    run(lambda source: incremental.ingest_incremental_results(
+        spark, source, tables.elements(), f"{work}/store", tables.results_store(), f"{work}/ckpt"))
+    streamed = P.ResultsStore(spark, f"{work}/store")
+    assert len(streamed.versions()) == 3
+    store = P.ResultsStore(spark, fresh_dir(spark, "batch-results"))
+    store.merge(P.match_results(tables.elements(), tables.snapshots(), with_order=True),
+                initial=tables.results_store())
+    assert _bag(streamed.read(), RESULT_COLUMNS) == _bag(store.read(), RESULT_COLUMNS)
+
+
+def test_price_moves_are_corrected_by_late_captures(spark, late_arrivals):
+    tables, run = late_arrivals
+    work = fresh_dir(spark, "moves")
+    seen = []
+
+    def stream(source):
+        price_moves.stream_price_moves(spark, source, f"{work}/out", f"{work}/ckpt")
+        seen.append({tuple(r) for r in price_moves.read_price_moves(spark, f"{work}/out").collect()})
+
+    run(stream)
+    best = {}
+    for r in feeds.odds_history(tables.snapshots()).collect():
+        sides = sorted([(r["team_1"], r["team_1_winner_odds"]), (r["team_2"], r["team_2_winner_odds"])],
+                       key=lambda s: s[0].encode() if s[0] else b"")
+        (one, a), (two, b) = sides
+        if one and two and one != two and a > 1 and b > 1:
+            times = best.setdefault((r["source"], r["bet_type"], one, two), {})
+            old = times.get(r["scrape_time"], (0, 0))
+            times[r["scrape_time"]] = (max(a, old[0]), max(b, old[1]))
+    want = set()
+    for series, times in best.items():
+        reference = None
+        for time in sorted(times):
+            a, b = times[time]
+            chance = b / (a + b)
+            if reference and abs(chance - reference[1]) > 0.05 + 1e-9:
+                want.add((*series, time, *reference, chance))
+            if not reference or abs(chance - reference[1]) > 0.05 + 1e-9:
+                reference = (time, chance)
+    assert seen[-1] == want and seen[0] != want
+
+
+def test_a_late_capture_voids_an_alert(spark, snapshot, tmp_path):
+    """Made-up egb pages on one match; the capture of the second day arrives last."""
+    def captured(day: int, price: str) -> None:
+        match = f"20.08\n18:00\nCup\nAlpha\n{price}\nBeta\n2.0\n"
+        page = "menu\n" * 6 + match * 2
+        when = dt.datetime(2019, 8, day, tzinfo=dt.timezone.utc)
+        snapshot([(day, "egb", page, None)], captured=when).write.parquet(str(tmp_path / f"in/{day}"))
+        price_moves.stream_price_moves(spark, str(tmp_path / "in/*"), str(tmp_path / "out"),
+                                       str(tmp_path / "progress"))
+
+    def days():
+        return [(dt.datetime.fromtimestamp(r["moved_at"], dt.timezone.utc).day, r["chance_after"])
+                for r in price_moves.read_price_moves(spark, str(tmp_path / "out")).collect()]
+
+    captured(1, "2.0")
+    assert days() == []
+    captured(3, "3.0")
+    assert days() == [(3, 0.4)]
+    captured(2, "3.0")
+    assert days() == [(2, 0.4)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
@@ -91,3 +92,44 @@ def test_best_prices_of_a_grid(spark, monkeypatch):
     assert first.book_sum == pytest.approx(1 / 1.6 + 1 / 2.6) and first.team_1 == "x0"
     assert (second.match_no, second.best_1, second.bookmakers_1, second.book_sum) == (1, None, [], None)
     assert second.bookmakers_2 == ["b", "c"]
+
+
+def test_form_counts_results_known_at_the_quote(spark):
+    draw = random.Random(8)
+    teams = ["Alpha", " alpha", "BRAVO ", "bravo", "Charlie", None]
+    results = [(f"{i:03}", draw.choice(teams[:-1]), draw.choice(teams[:-1]), draw.randrange(3),
+                draw.randrange(3), "Cup", "bo1", draw.choice([-1, *range(0, 200 * DAY, DAY)]))
+               for i in range(300)]
+    quotes = [quote(i, draw.randrange(230) * DAY, teams=[draw.choice(teams) for _ in range(2)])
+              for i in range(100)]
+    quotes += quotes[:5]
+
+    def record(name, scraped):
+        name = name and name.strip().lower()
+        found = []
+        for _, one, two, a, b, _, _, time in results:
+            sides = (one.strip().lower(), two.strip().lower())
+            if (time != -1 and sides[0] != sides[1] and name in sides
+                    and scraped - 90 * DAY <= time <= scraped - 3 * DAY):
+                found.append(a > b if name == sides[0] else b > a)
+        return len(found), sum(found)
+
+    want = [(*q, *record(q[1], q[7]), *record(q[2], q[7])) for q in quotes]
+    found = S.odds_with_form(spark.createDataFrame(quotes, QUOTES), spark.createDataFrame(results, RESULTS))
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, want))
+
+
+def test_sources_are_judged_on_the_same_matches(spark):
+    def priced(source, key, one, two, a=2, b=1, scraped=10, match=1000):
+        return (*quote(1, scraped, match, one, two)[:-1], source, key, a, b, match)
+
+    rows = [priced("x", "m1", 1.5, 3.0), priced("x", "m1", 2.0, 2.0), priced("y", "m1", 3.0, 1.5),
+            priced("x", "m2", 1.25, 5.0, a=0), priced("z", "m3", 2.0, 3.0), priced("z", "m3", 0.5, 3.0),
+            priced("z", "m4", 2.0, 3.0, a=1), priced("z", "m5", 2.0, 3.0, scraped=1001)]
+    frame = spark.createDataFrame(
+        rows, QUOTES + ", hash_id string, team_1_score int, team_2_score int, result_time long")
+    found = {r.source: (r.matches, r.log_loss, r.peer_log_loss) for r in S.source_accuracy(frame).collect()}
+    x1, y1, x2, z3 = (-math.log(c) for c in ((2 / 3 + 1 / 2) / 2, 1 / 3, 1 / 5, 3 / 5))
+    assert found == {"x": (2, pytest.approx((x1 + x2) / 2), pytest.approx(((x1 + y1) / 2 + x2) / 2)),
+                     "y": (1, pytest.approx(y1), pytest.approx((x1 + y1) / 2)),
+                     "z": (1, pytest.approx(z3), pytest.approx(z3))}
