@@ -73,3 +73,12 @@ def materialize(df, cols: dict):
     rest = [c for c in df.columns if c not in cols]
     packed = F.struct(*[expr.alias(name) for name, expr in cols.items()])
     return df.select(*rest, F.inline_outer(F.array(packed)))
+
+
+def settle(df):
+    """The same rows, with every column computed before anything that follows.
+
+    Filters on parsed columns are otherwise pushed into the expressions that
+    parse a page, which then run several times a row.
+    """
+    return materialize(df, {c: F.col(c) for c in df.columns})

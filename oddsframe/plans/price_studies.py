@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddsframe.functions.arrays import explode_rows
+from oddsframe.functions.arrays import explode_rows, settle
 from oddsframe.functions.patterns import MISSING
 from oddsframe.functions.prices import price_or_missing
 from oddsframe.operators.conform import union_feeds
@@ -119,6 +119,7 @@ def odds_with_results(quotes: DataFrame, results: DataFrame) -> DataFrame:
              .groupBy("_a", "_b", F.col("match_time").alias("result_time"))
              .agg(F.min(F.struct("hash_id", "team_1_score", "team_2_score",
                                  team_name("team_1").alias("first"))).alias("r")))
+    quotes = settle(quotes)
     order = Window.partitionBy("_a", "_b").orderBy("result_time")
     when = F.col("result_time")
     spans = dated.withColumns({"_from": F.lag("result_time").over(order) + when,
@@ -203,6 +204,8 @@ def team_records(results: DataFrame, moments: DataFrame) -> DataFrame:
 
 def odds_with_form(quotes: DataFrame, results: DataFrame) -> DataFrame:
     """Every quote with both teams' recent record as it was known when the quote was captured."""
+    # Checkpointed, so that pages are parsed once for the records and the quotes.
+    quotes = quotes.checkpoint()
     moments = (quotes.select(F.explode(F.array(team_name("team_1"), team_name("team_2"))).alias("team"),
                              F.col("scrape_time").alias("moment"))
                .where("team is not null").distinct())
