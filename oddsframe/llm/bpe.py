@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from oddsframe.llm.texts import add_columns
+from oddsframe.llm.texts import Shared, add_columns
 
 # How byte-level BPE splits text into pieces before merging.
 PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -138,7 +138,7 @@ def load_encoder(spark: SparkSession, tokenizer_file: str):
     Its size is that of the vocabulary, whatever the size of the corpus.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        return spark.sparkContext.broadcast(Encoder(json.load(file)))
+        return Shared(spark, Encoder(json.load(file)))
 
 
 def encode_texts(documents: DataFrame, encoder) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from oddsframe.llm.texts import add_columns, plain_words
+from oddsframe.llm.texts import Shared, add_columns, plain_words
 
 WINDOW = 10
 # The most benchmark text that one index holds. A larger benchmark is scanned
@@ -102,11 +102,10 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: int
     fields = [T.StructField("n_words", T.LongType()),
               T.StructField("hit_spans", T.ArrayType(span)),
               T.StructField("item_ids", T.ArrayType(T.StringType()))]
-    context = documents.sparkSession.sparkContext
     found = None
     blocks = _blocks(benchmark, index_bytes)
     for items in blocks:
-        index = context.broadcast(WindowIndex(items, window))
+        index = Shared(documents.sparkSession, WindowIndex(items, window))
 
         def scan(texts, index=index):
             rows = [index.value.scan(t) for t in texts]

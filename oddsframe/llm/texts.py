@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -95,6 +97,23 @@ def add_columns(frame: DataFrame, fields: list[T.StructField],
     return source.mapInArrow(convert, T.StructType(kept + list(fields)))
 
 
+class Shared:
+    """An object that tasks read through ``value``, broadcast with its class.
+
+    A plain broadcast names the class of an object, which workers without this
+    package cannot find. Each worker unpacks the object once.
+    """
+
+    def __init__(self, spark: SparkSession, value):
+        self.packed = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    @property
+    def value(self):
+        if not hasattr(self.packed, "unpacked"):
+            self.packed.unpacked = pickle.loads(self.packed.value)
+        return self.packed.unpacked
+
+
 def write_down(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` to the shared checkpoint folder and read it back.
 
