@@ -112,6 +112,34 @@ def test_rows_that_share_an_id_lose_only_their_own_repeated_lines(spark):
     assert sum(r["n_removed_lines"] for r in found) == 2
 
 
+def test_lines_of_one_family_match_brute_force(spark):
+    """Lines changed a little, a lot and around a shared passage; column names that clash."""
+    draw, rows = random.Random(5), []
+    base = [words(i, 30 + 40 * i).split() for i in range(4)]
+    for doc in range(60):
+        lines = []
+        for line in draw.sample(base, 3):
+            line = list(line)
+            for _ in range(draw.choice((0, 1, 1, 2, 4))):
+                line[draw.randrange(len(line))] = "new%d" % draw.randrange(9)
+            lines.append(" ".join(line[draw.choice((0, 0, 9)):]))
+        rows.append((doc, "\n".join(lines), "x", "y"))
+    seen, expected = [], {}
+    for doc, text, *_ in rows:
+        kept = []
+        for line in text.split("\n"):
+            w = line.split()
+            runs = {tuple(w[i:i + 5]) for i in range(len(w) - 4)}
+            if not any(5 * len(runs & s) >= 4 * len(runs | s) for s in seen):
+                kept.append(line)
+            seen.append(runs)
+        expected[doc] = "\n".join(kept)
+    found = by_id(line_dedup.remove_repeated_lines(
+        spark.createDataFrame(rows, "doc_id long, text string, gone string, text_key string")))
+    assert {k: r["text"] for k, r in found.items()} == expected
+    assert {(r["gone"], r["text_key"]) for r in found.values()} == {("x", "y")}
+
+
 def test_benchmark_text_is_found_whole_and_in_blocks(spark, documents, texts, nothing):
     items = [(0, " ".join(texts[4].split()[:30]).upper()), (1, "Two!"), (2, None), (3, "..."),
              (4, words(99, 50)), (None, "one")]
