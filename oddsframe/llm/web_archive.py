@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 RECORDS, INDEX = "archive/pages.warc.gz", "indexes/index.cdxj"
+INDEX_KINDS = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
 # Payloads below this size are stored again rather than referred to.
 SMALLEST_SHARED = 100
 # Records of one archive are read in ranges of about this size, each by one task.
@@ -151,38 +152,64 @@ def data_start(file, header: int) -> int:
 
 
 def record_places(file, size: int) -> list[tuple[int, int]]:
-    """Start and length, in the archive file, of every record its index lists."""
+    """Start and length, in the archive file, of every record its indexes list.
+
+    An index line names the member that holds its record; it may leave the name
+    out where there is only one. A record that several indexes list is read
+    once. Secondary indexes (``.idx``), which list places in other indexes, are
+    not needed.
+    """
     members = zip_members(file, size)
-    if not members:
-        return []
-    stores = [v for k, v in members.items() if k.startswith("archive/")]
-    if len(stores) != 1 or stores[0][0] != zipfile.ZIP_STORED:
-        raise ValueError("records can be read in place only from one stored archive/ member")
-    start, places = data_start(file, stores[0][3]), []
+    stores = {name.removeprefix("archive/"): m for name, m in members.items()
+              if name.startswith("archive/") and not name.endswith("/")}
+    starts, places = {}, set()
     for name, (method, stored, _, header) in members.items():
-        if name.startswith("indexes/"):
-            data = file.read_at(stored, data_start(file, header))
-            data = data if method == zipfile.ZIP_STORED else zlib.decompress(data, -15)
-            data = gzip.decompress(data) if name.endswith(".gz") else data
-            for line in data.decode().splitlines():
-                place = json.loads(line.split(" ", 2)[2])
-                places.append((start + int(place["offset"]), int(place["length"])))
-    return places
+        if not name.startswith("indexes/") or not name.endswith(INDEX_KINDS):
+            continue
+        data = file.read_at(stored, data_start(file, header))
+        data = data if method == zipfile.ZIP_STORED else zlib.decompress(data, -15)
+        data = gzip.decompress(data) if name.endswith(".gz") else data
+        for line in data.decode().splitlines():
+            if not line.strip() or line.startswith("!"):
+                continue
+            place = json.loads(line[line.index("{"):])
+            store = place.get("filename", "").removeprefix("archive/")
+            if not store and len(stores) == 1:
+                store, = stores
+            if store not in stores:
+                raise ValueError(f"{name} lists a record in {store!r}, which the archive lacks")
+            if stores[store][0] != zipfile.ZIP_STORED:
+                raise ValueError(f"{store} is compressed: its records cannot be read in place")
+            if store not in starts:
+                starts[store] = data_start(file, stores[store][3])
+            places.add((starts[store] + int(place["offset"]), int(place["length"])))
+    return sorted(places)
+
+
+def _plain_name(name: str | None) -> str | None:
+    """A page id from the name ``write_archives`` gave its record; other names without brackets."""
+    if name is None:
+        return None
+    name = name.strip("<>")
+    return (unquote(name.removeprefix("urn:page:")) if name.startswith("urn:page:") else name) or None
 
 
 def parse_record(data: bytes) -> tuple:
-    """Name, type, name referred to, address and payload (null for a revisit) of a record."""
-    head, _, rest = zlib.decompress(data, 31).partition(b"\r\n\r\n")
-    headers = {k.lower(): v for k, _, v in
-               (line.partition(": ") for line in head.decode().split("\r\n")[1:])}
-    block = rest[:int(headers["content-length"])]
-    payload = None if headers["warc-type"] == "revisit" else block.partition(b"\r\n\r\n")[2]
-
-    def plain(name):
-        return unquote(name.removeprefix("<urn:page:").removesuffix(">")) or None if name else None
-
-    return (plain(headers["warc-record-id"]), headers["warc-type"],
-            plain(headers.get("warc-refers-to")), headers.get("warc-target-uri"), payload)
+    """Name, type, name referred to, address and payload (null for a revisit) of a record.
+
+    The payload of an HTTP response is its body as sent, that of other records
+    their whole block.
+    """
+    data = zlib.decompress(data, 31) if data.startswith(b"\x1f\x8b") else data
+    head, _, rest = data.partition(b"\r\n\r\n")
+    headers = {k.strip().lower(): v.strip() for k, _, v in
+               (line.partition(":") for line in head.decode().split("\r\n")[1:])}
+    payload = rest[:int(headers["content-length"])]
+    if headers.get("content-type", "").startswith("application/http"):
+        payload = payload.partition(b"\r\n\r\n")[2]
+    return (_plain_name(headers["warc-record-id"]), headers["warc-type"],
+            _plain_name(headers.get("warc-refers-to")), headers.get("warc-target-uri"),
+            None if headers["warc-type"] == "revisit" else payload)
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
