@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsframe.llm import (bpe, decontamination, line_dedup, near_duplicates, quality_rules)
-from oddsframe.llm.texts import write_down
+from oddsframe.llm.texts import only_text_named, write_down
 from oddsframe.session import table_path
 
 
@@ -19,7 +19,9 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     """Drop the documents that rules learned from the labels reject."""
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
     rules = quality_rules.learn_rules(docs, labels)
-    return quality_rules.apply_rules(docs, rules).where("rejected_by is null").select(*docs.columns)
+    own = only_text_named(docs)
+    kept = quality_rules.apply_rules(own, rules).where("rejected_by is null")
+    return kept.select(*own.columns).toDF(*docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from oddsframe.llm.texts import Shared, add_columns, plain_words
+from oddsframe.llm.texts import Shared, add_columns, only_text_named, plain_words
 
 WINDOW = 10
 # The most benchmark text that one index holds. A larger benchmark is scanned
@@ -141,12 +141,14 @@ def remove_contaminated(documents: DataFrame, benchmark: DataFrame, window: int
                         whole_documents: bool = True) -> DataFrame:
     """Drop the documents that hold benchmark passages, or only those passages.
 
-    The columns of ``documents`` are returned. With ``whole_documents=False``
+    The columns of ``documents`` are returned unchanged. With ``whole_documents=False``
     every document stays and only the passages are cut from its text.
     """
-    marked = find_benchmark_text(documents, benchmark, window)
+    own = only_text_named(documents)
+    marked = find_benchmark_text(own, benchmark, window)
     if whole_documents:
-        return marked.where(F.size("hit_spans") == 0).select(*documents.columns)
+        clear = marked.where(F.size("hit_spans") == 0)
+        return clear.select(*own.columns).toDF(*documents.columns)
     at, spans_at = marked.columns.index("text"), marked.columns.index("hit_spans")
 
     def clean(batches):
@@ -159,4 +161,5 @@ def remove_contaminated(documents: DataFrame, benchmark: DataFrame, window: int
             yield batch.set_column(at, batch.schema.field(at),
                                    pa.array(texts, batch.column(at).type))
 
-    return marked.mapInArrow(clean, marked.schema).select(*documents.columns)
+    return (marked.mapInArrow(clean, marked.schema).select(*own.columns)
+            .toDF(*documents.columns))

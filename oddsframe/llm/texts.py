@@ -70,6 +70,13 @@ def without(frame: DataFrame, names) -> DataFrame:
     return frame.select(*[frame[c] for c in frame.columns if c.lower() not in taken])
 
 
+def only_text_named(frame: DataFrame) -> DataFrame:
+    """``frame`` with new names for all columns but the text, so that none of an operator's
+    own columns can replace one. ``toDF(*frame.columns)`` gives the names back."""
+    return frame.toDF(*["text" if c.lower() == "text" else f"column_{i}"
+                        for i, c in enumerate(frame.columns)])
+
+
 def add_columns(frame: DataFrame, fields: list[T.StructField],
                 compute: Callable[[list[bytes]], list], text: str = "text",
                 drop_text: bool = False) -> DataFrame:

@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 from __future__ import annotations
 
 import collections
+import gzip
 import hashlib
 import io
 import json
@@ -152,7 +153,7 @@ def test_benchmark_text_is_found_whole_and_in_blocks(spark, documents, texts, no
         assert [tuple(s) for s in found[8]["hit_spans"]] == [(0, 2)] and found[8]["item_ids"] == ["1"]
         assert found[7]["n_words"] == 0 and found[1]["hit_spans"] == [] and found[5]["item_ids"] == ["0"]
     clean = decontamination.remove_contaminated(documents, benchmark)
-    assert clean.columns == documents.columns
+    assert clean.columns == documents.columns and {r["n_words"] for r in clean.collect()} == {"x"}
     assert {r["doc_id"] for r in clean.collect()} == set(texts) - {4, 5, 8}
     cut = by_id(decontamination.remove_contaminated(documents, benchmark, whole_documents=False))
     assert cut[8]["text"] == "" and cut[1]["text"] == texts[1] and len(cut) == len(texts)
@@ -295,6 +296,28 @@ def test_classifier_separates_held_out_texts(spark, documents, nothing):
     assert quality_classifier.score_quality(documents, blank).where("score = 0.5").count() == 12
 
 
+def test_fit_reaches_the_least_non_negative_risk(spark):
+    """The risk is convex, so no change of the weights in any direction may lower it."""
+    draw = np.random.default_rng(1)
+    values, trusted = draw.random(400), np.arange(400) < 150
+    values[trusted] = np.sqrt(values[trusted])
+    measured = spark.createDataFrame([(float(v), bool(t)) for v, t in zip(values, trusted)],
+                                     "upper_share double, trusted boolean")
+    ramps = [("upper_share", 0.0, 0.5), ("upper_share", 0.5, 0.5)]
+    x = np.stack([np.clip(values / 0.5, 0, 1), np.clip((values - 0.5) / 0.5, 0, 1), np.ones(400)], 1)
+
+    def risk(weights, prior):
+        wrong = np.logaddexp(0, x @ weights)
+        return (prior * np.logaddexp(0, -x @ weights)[trusted].mean()
+                + max(0, wrong.mean() - prior * wrong[trusted].mean())
+                + quality_classifier.DECAY / 2 * weights @ weights)
+
+    for prior in (0.4, 0.95):
+        best = quality_classifier.fit_risk(measured, ramps, prior)
+        others = [best + size * draw.normal(size=3) for size in (0.01, 0.1, 1) for _ in range(100)]
+        assert risk(best, prior) <= min(risk(o, prior) for o in others) + 1e-4
+
+
 def test_rules_separate_texts_and_read_as_conditions(spark, documents, nothing):
     texts, labels = labelled(spark)
     rules = quality_rules.learn_rules(texts, labels)
@@ -332,3 +355,28 @@ def test_zip64_directories_are_read(monkeypatch):
     file = pa.PythonFile(io.BytesIO(data.getvalue()), "r")
     (start, length), = web_archive.record_places(file, len(data.getvalue()))
     assert data.getvalue()[start:start + length] == body[7:27]
+
+
+def test_archives_of_other_layouts_are_read(spark, tmp_path):
+    """Two record members, one of them not gzipped, a compressed index with a secondary one."""
+    def record(name, kind, media, block):
+        return (f"WARC/1.0\r\nWARC-Type:{kind}\r\nWARC-Record-ID: <urn:uuid:{name}>\r\n"
+                f"Content-Type: {media}\r\nContent-Length: {len(block)}\r\n\r\n"
+                ).encode() + block + b"\r\n\r\n"
+    http = record("a", "response", "application/http; msgtype=response", b"HTTP/1.1 200 OK\r\n\r\nbody")
+    first = gzip.compress(record("0", "warcinfo", "text/plain", b"x")) + gzip.compress(http)
+    second = record("b", "resource", "text/plain", b"one\r\n\r\ntwo")
+    skipped = len(gzip.compress(record("0", "warcinfo", "text/plain", b"x")))
+    lines = [{"offset": skipped, "length": len(first) - skipped, "filename": "one.warc.gz"},
+             {"offset": "0", "length": str(len(second)), "filename": "two.warc"}]
+    index = "".join(f"com,example)/ 2020 {json.dumps(line)}\n" for line in lines).encode()
+    with zipfile.ZipFile(tmp_path / "a.wacz", "w") as archive:
+        archive.writestr("archive/one.warc.gz", first)
+        archive.writestr("archive/two.warc", second)
+        archive.writestr("indexes/index.cdx.gz", gzip.compress(index))
+        archive.writestr("indexes/index.cdxj", index, zipfile.ZIP_DEFLATED)
+        archive.writestr("indexes/index.idx", '!meta 0 {"format": "cdxj-gzip-1.0"}\n'
+                         'com,example)/ 2020 {"offset": 0, "length": 9, "filename": "index.cdx.gz"}\n')
+    found = web_archive.read_archives(spark.createDataFrame([(f"file://{tmp_path}/a.wacz",)], "archive string"))
+    assert sorted((r["page_id"], r["record_type"], bytes(r["payload"])) for r in found.collect()) == [
+        ("urn:uuid:a", "response", b"body"), ("urn:uuid:b", "resource", b"one\r\n\r\ntwo")]
