@@ -8,7 +8,7 @@ row, without a shuffle.
 from __future__ import annotations
 
 import re
-from itertools import repeat
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from oddsframe.llm.texts import Shared, add_columns, only_text_named, plain_words
+from oddsframe.llm.texts import (Shared, add_columns, only_text_named, plain_words, run_hashes,
+                                  word_hashes)
 
 WINDOW = 10
 # The most benchmark text that one index holds. A larger benchmark is scanned
@@ -26,45 +27,82 @@ INDEX_BYTES = 32 << 20
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 
 
+class WindowTable:
+    """The windows of one length: sorted hashes, and where in the benchmark each starts."""
+
+    def __init__(self, hashes: np.ndarray, starts: np.ndarray):
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.starts = hashes[order], starts[order]
+        # One bit per hash class; at most one class in sixteen is taken.
+        self.classes = np.uint64((1 << (16 * len(hashes)).bit_length()) - 1)
+        taken = np.zeros(int(self.classes) + 1, bool)
+        taken[hashes & self.classes] = True
+        self.taken = np.packbits(taken, bitorder="little")
+
+    def find(self, hashes: np.ndarray) -> list[tuple[int, int, int]]:
+        """Places in ``hashes`` that are in the table, with the range of their entries."""
+        at = hashes & self.classes
+        places = np.flatnonzero(self.taken[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1)
+        first, last = (np.searchsorted(self.hashes, hashes[places], side) for side in ("left", "right"))
+        found = last > first
+        return list(zip(*(x[found].tolist() for x in (places, first, last))))
+
+
 class WindowIndex:
-    """Hash index of the word windows of benchmark items.
+    """Word windows of benchmark items, found by hash and verified on their words.
 
-    Words are numbered from 1; a window is the bytes of its word numbers, so a
-    hit in the table is a match of the words themselves. Windows of an item
-    with fewer words than ``window`` cover the whole item.
+    The items' words are kept once, as text; a window is a hash and a place in
+    it. An item with fewer words than ``window`` is one window. A window that an
+    item repeats is kept once.
     """
 
     def __init__(self, items: list[tuple[str | None, bytes]], window: int = WINDOW):
-        self.numbers: dict[bytes, int] = {}
-        self.windows: dict[int, dict[bytes, set]] = {}
-        for item, text in items:
-            ids = np.array([self.numbers.setdefault(w, len(self.numbers) + 1)
-                            for w in plain_words(text)], np.int32)
-            length = min(window, len(ids))
-            for start in range(len(ids) - length + 1 if length else 0):
-                key = ids[start:start + length].tobytes()
-                self.windows.setdefault(length, {}).setdefault(key, set()).add(item)
+        self.names, firsts, texts, lengths, windows, at = [], [], [], [], {}, 0
+        for name, text in items:
+            words = plain_words(text)
+            if not words:
+                continue
+            length = min(window, len(words))
+            hashes, starts = np.unique(run_hashes(word_hashes(words), length), return_index=True)
+            windows.setdefault(length, []).append((hashes, (starts + at).astype(np.uint32)))
+            self.names.append(name)
+            firsts.append(at)
+            texts.append(b" ".join(words))
+            lengths.append(np.fromiter(map(len, words), np.uint32, len(words)))
+            at += len(words)
+        self.firsts, self.text = np.array(firsts, np.int64), b" ".join(texts)
+        self.places = np.concatenate([[0], *lengths]).astype(np.uint32)
+        self.places[1:] += 1
+        self.places = np.cumsum(self.places, dtype=np.uint32)
+        self.tables = {n: WindowTable(*map(np.concatenate, zip(*w))) for n, w in windows.items()}
+
+    def owners(self, words: bytes, length: int, starts: np.ndarray) -> set:
+        """The items in which ``words`` stand at one of ``starts``."""
+        ends = self.places[starts + np.uint32(length)] - 1
+        same = [self.text[a:b] == words for a, b in zip(self.places[starts].tolist(), ends.tolist())]
+        return {self.names[i] for i in np.searchsorted(self.firsts, starts[same], "right") - 1}
 
     def scan(self, text: bytes) -> tuple[int, list[tuple[int, int]], set]:
         """Number of words, hit word ranges (end exclusive) and the items found."""
         found = plain_words(text)
-        ids = np.fromiter(map(self.numbers.get, found, repeat(0)), np.int32, len(found))
-        foreign = np.concatenate(([0], np.cumsum(ids == 0)))
-        hit, items = np.zeros(len(ids) + 1, np.int64), set()
-        for length, table in self.windows.items():
-            if length > len(ids):
+        if not found or not self.tables:
+            return len(found), [], set()
+        hashes = word_hashes(found)
+        hit, items, known = np.zeros(len(found) + 1, np.int64), set(), {}
+        for length, table in self.tables.items():
+            if length > len(found):
                 continue
-            for start in np.flatnonzero(foreign[length:] == foreign[:-length]).tolist():
-                owners = table.get(ids[start:start + length].tobytes())
-                if owners:
+            for start, first, last in table.find(run_hashes(hashes, length)):
+                words = b" ".join(found[start:start + length])
+                if words not in known:
+                    known[words] = self.owners(words, length, table.starts[first:last])
+                    items |= known[words]
+                if known[words]:
                     hit[start] += 1
                     hit[start + length] -= 1
-                    items |= owners
-        if not items:
-            return len(ids), [], items
         covered = np.concatenate(([0], (np.cumsum(hit) > 0)[:-1], [0])).astype(np.int8)
         edges = np.flatnonzero(np.diff(covered))
-        return len(ids), list(zip(edges[::2].tolist(), edges[1::2].tolist())), items
+        return len(found), list(zip(edges[::2].tolist(), edges[1::2].tolist())), items
 
 
 def cut(text: bytes, spans: list[tuple[int, int]]) -> bytes:
@@ -77,14 +115,14 @@ def cut(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join(kept + [text[at:]])
 
 
-def _blocks(benchmark: DataFrame, index_bytes: int) -> list[list[tuple[str | None, bytes]]]:
-    """Benchmark items, fetched in blocks of up to ``index_bytes`` of text."""
+def _blocks(benchmark: DataFrame, index_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
+    """Benchmark items in blocks of about ``index_bytes`` of text, each fetched when its turn comes."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = size // index_bytes + 1
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-    return [[(r[0], r[1].encode()) for r in items.where(block == i).collect()]
-            for i in range(count)]
+    for i in range(count):
+        yield [(r[0], r[1].encode()) for r in items.where(block == i).collect()]
 
 
 def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW,
@@ -103,8 +141,7 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: int
               T.StructField("hit_spans", T.ArrayType(span)),
               T.StructField("item_ids", T.ArrayType(T.StringType()))]
     found = None
-    blocks = _blocks(benchmark, index_bytes)
-    for items in blocks:
+    for items in _blocks(benchmark, index_bytes):
         index = Shared(documents.sparkSession, WindowIndex(items, window))
 
         def scan(texts, index=index):

@@ -13,6 +13,7 @@ import json
 import math
 import os
 import random
+import re
 import zipfile
 
 import numpy as np
@@ -160,6 +161,33 @@ def test_benchmark_text_is_found_whole_and_in_blocks(spark, documents, texts, no
     assert decontamination.find_benchmark_text(nothing, benchmark.limit(0)).count() == 0
 
 
+def test_window_index_equals_a_plain_scan():
+    draw = random.Random(7)
+
+    def text(most):
+        return " ".join(draw.choices(["a", "b", "B.", "cd", "é", "--"], k=draw.randrange(most)))
+
+    for _ in range(300):
+        items = [(str(i % 5), text(9).encode()) for i in range(draw.randrange(7))]
+        doc = text(30).encode()
+        found, hit, owners = text_words(doc), set(), set()
+        for name, item in items:
+            w = text_words(item)
+            size = min(4, len(w))
+            windows = {tuple(w[i:i + size]) for i in range(len(w) - size + 1)} if w else set()
+            for i in range(len(found)):
+                if tuple(found[i:i + size]) in windows:
+                    hit |= set(range(i, i + size))
+                    owners.add(name)
+        count, spans, names = decontamination.WindowIndex(items, 4).scan(doc)
+        assert (count, names) == (len(found), owners)
+        assert {i for a, b in spans for i in range(a, b)} == hit
+
+
+def text_words(text):
+    return re.findall("[0-9a-z\x80-\U0010ffff]+", text.decode().lower())
+
+
 def test_language_model_counts_are_exact(documents, texts, nothing):
     found = by_id(language_model.score_texts(documents, F.col("doc_id") == 2))
     tokens = {i: (t or "").lower().split() + ["\n"] for i, t in texts.items()}
