@@ -26,6 +26,32 @@ def test_select_handles_scripts_entities_and_unclosed_tags():
     assert [e["text"] for e in els if e["selector"] == "p"] == ["open bold", "next"]
 
 
+def test_workers_get_few_long_pages_at_a_time(spark, monkeypatch):
+    """Arrow batches are limited by markup, not only by their number of pages."""
+    slices = markup._slices
+
+    def checked(batch, columns, max_bytes):
+        if batch.num_rows > 10:
+            raise ValueError(f"{batch.num_rows} long pages in one batch")
+        return slices(batch, columns, max_bytes)
+
+    monkeypatch.setattr(markup, "_slices", checked)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    try:
+        pages = spark.range(0, 60, 1, 1).selectExpr(
+            "id", "if(id % 7 = 0, null, concat('<p>', id, repeat(' x', 10000 * int(id % 7 > 1)), '</p>')) html",
+            "if(id % 5 = 0, null, array(concat('<b>', repeat('y', 20000), '</b>'), null)) parts")
+        rows = markup.select_elements(pages, {"html": ["p"], "parts": ["b"]}).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert [r["id"] for r in rows] == list(range(60))
+    for r in rows:
+        texts = r["html_elements"] and [e["text"].split()[0] for e in r["html_elements"]]
+        assert texts == (None if r["id"] % 7 == 0 else [str(r["id"])])
+        parts = r["parts_elements"]
+        assert parts is None if r["id"] % 5 == 0 else (len(parts[0][0]["text"]), parts[1]) == (20000, None)
+
+
 def test_first_child_and_raw_text():
     els = markup.select('<div class="event-header x"><a>Cup &lt;1&gt;</a> tail</div>',
                         [".event-header"])
