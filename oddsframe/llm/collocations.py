@@ -26,6 +26,10 @@ LEAST = 100
 RUN_BYTES = 8 << 20
 # The text whose suffixes a sorting task gets, on average.
 RANGE_BYTES = 8 << 20
+# Spark compares a row with all bounds between ranges one by one, unless there are
+# over 128; then it searches them by halves. Bounds that coincide count once, so
+# this number of ranges leaves some to spare.
+SEARCHED_RANGES = 144
 
 # A-Z become a-z, blanks become NUL and the ends of pieces become line feeds. As
 # no byte sorts below NUL, all suffixes that begin with the same words are
@@ -118,6 +122,12 @@ def _numbered(suffix: pa.Array, longest: int) -> np.ndarray:
     return words
 
 
+def range_count(size: int) -> int:
+    """Into how many ranges the suffixes of ``size`` bytes of text are dealt."""
+    count = size // RANGE_BYTES + 1
+    return max(count, SEARCHED_RANGES) if count > 64 else count
+
+
 def count_phrases(suffix_counts: DataFrame, tasks: int, longest: int = LONGEST,
                   least: int = LEAST) -> DataFrame:
     """Every phrase of up to ``longest`` words that occurs ``least`` times: ``lang``,
@@ -231,7 +241,7 @@ def find_collocations(documents: DataFrame, longest: int = LONGEST, least: int =
     size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
     counts = write_down(
         count_phrases(count_suffixes(documents, longest, text, language),
-                      size // RANGE_BYTES + 1, longest, least), "phrase-counts")
+                      range_count(size), longest, least), "phrase-counts")
     scored = drop_fragments(score_phrases(counts))
     readable = F.replace(F.replace(F.decode("phrase", "UTF-8"), F.lit("\0"), F.lit(" ")),
                          F.lit("\t"), F.lit("\0"))

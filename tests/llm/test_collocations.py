@@ -79,3 +79,8 @@ def test_counts_do_not_depend_on_the_number_of_ranges(texts, rows, tasks):
 def test_no_texts(spark):
     nothing = spark.createDataFrame([], "text string, lang string")
     assert collocations.find_collocations(nothing).collect() == []
+
+
+def test_many_ranges_are_enough_for_a_search_by_halves():
+    sizes = [collocations.range_count(n * collocations.RANGE_BYTES) for n in (0, 20, 63, 64, 128, 150)]
+    assert sizes == [1, 21, 64, 144, 144, 151]
