@@ -402,8 +402,10 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
             "score": np.add.reduceat(logs, own.starts)})
 
     answers = meet(of(found, "places"), reduce(DataFrame.unionAll, seated, pairs), answer_pairs)
-    answers = answers.unionAll(
-        meet(of(found, "words"), reduce(DataFrame.unionAll, summed, known), answer_words))
+    # Written down, so that what was shuffled for the answers is gone when the texts are.
+    answers = write_down(answers.unionAll(
+        meet(of(found, "words"), reduce(DataFrame.unionAll, summed, known), answer_words)),
+        "lm-answers")
     kind = documents.schema["doc_id"].dataType.simpleString()
     return dealt.groupBy("block").cogroup(answers.groupBy("target")).applyInArrow(
         add_up, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, "
