op5_ngram_jaccard_join: sign documents in groups, not one by one

Symptom: Near-duplicate search spent most of its CPU in Python, on MinHash signatures of short texts.
Evidence: On 0.51 GB, 290 of about 370 task seconds went to the signing stage; 120 hash functions took several numpy calls each for every document, and a median document has about 250 shingles, so the calls cost more than the hashing.
Fix: The hash functions now run over the shingles of many documents at once, up to 32,768 shingles or one longer document, and distinct shingles come from a plain sort in place of np.unique. Bands, similarity and the full comparison of pairs are unchanged; values are mixed once after the minimum, not before it, which can only matter where two shingles tie in the upper 32 bits.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1038 -> 550 s, shuffle 1.68 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 56 -> 13 s, peak JVM execution memory of a task 236 -> 202 MB; at 6 GB of input CPU 7179 -> 2700 s, shuffle 16.92 -> 16.92 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 125 -> 45 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 0.6 GB of input CPU 889 -> 525 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 54 -> 52 s, peak JVM execution memory of a task 378 -> 378 MB.

@@ -23,6 +23,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 RECALL = 0.9999
 HASHES = 128
+# Documents are signed together until they hold this many shingles, which fit a core's cache.
+SIGN_SHINGLES = 32_768
 # Likely duplicates are compared in blocks of about this many documents and
 # shingles; a larger group is compared block against block, in many tasks.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1000, 2_000_000
@@ -47,21 +49,31 @@ def shingles(text: bytes, length: int = SHINGLE) -> np.ndarray:
     words = plain_words(text)
     if not words:
         return np.zeros(0, np.uint64)
-    return np.unique(run_hashes(word_hashes(words), min(length, len(words))))
+    # On short arrays sorting takes a fraction of the time of np.unique.
+    ordered = np.sort(run_hashes(word_hashes(words), min(length, len(words))))
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])]
 
 
-def band_keys(members: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """One hash per band of the MinHash signature of a shingle set."""
+def band_keys(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
+    """One hash per band of the MinHash signature of each shingle set (none may be empty).
+
+    A hash function takes the members of all sets in one step: most sets are so
+    small that a step for each would cost more than the hashing.
+    """
     draw = np.random.default_rng(1)
     factors = draw.integers(0, 1 << 63, bands * rows, np.uint64) * np.uint64(2) + np.uint64(1)
     shifts = draw.integers(0, 1 << 63, bands * rows, np.uint64)
-    least = np.full(bands * rows, ~np.uint64(0))
-    for start in range(0, len(members), 4096):
-        part = members[start:start + 4096]
-        for i in range(bands * rows):
-            value = part * factors[i] + shifts[i]
-            least[i] = min(least[i], (value ^ (value >> np.uint64(32))).min())
-    return run_hashes(least, rows)[::rows] ^ np.arange(bands, dtype=np.uint64)
+    members = np.concatenate(sets)
+    starts = np.cumsum([0, *map(len, sets[:-1])])
+    values = np.empty_like(members)
+    least = np.empty((len(sets), bands * rows), np.uint64)
+    for i in range(bands * rows):
+        np.multiply(members, factors[i], out=values)
+        values += shifts[i]
+        least[:, i] = np.minimum.reduceat(values, starts)
+    least ^= least >> np.uint64(32)
+    keys = run_hashes(least.ravel(), rows)[::rows].reshape(len(sets), bands)
+    return keys ^ np.arange(bands, dtype=np.uint64)
 
 
 def sign_documents(documents: DataFrame, bands: int, rows: int) -> DataFrame:
@@ -70,12 +82,18 @@ def sign_documents(documents: DataFrame, bands: int, rows: int) -> DataFrame:
     Texts without words have no node.
     """
     def sign(texts):
-        nodes, keys = [], []
-        for text in texts:
+        nodes, keys, sets, size = [], [], [], 0
+        for i, text in enumerate(texts, 1):
             members = shingles(text)
             nodes.append(xxhash.xxh3_128_digest(members.tobytes()) if len(members) else None)
-            keys.append(band_keys(members, bands, rows).view(np.int64) if len(members) else None)
-        return [nodes, keys]
+            if len(members):
+                sets.append(members)
+                size += len(members)
+            if sets and (size >= SIGN_SHINGLES or i == len(texts)):
+                keys.extend(band_keys(sets, bands, rows).view(np.int64))
+                sets, size = [], 0
+        signed = iter(keys)
+        return [nodes, [None if node is None else next(signed) for node in nodes]]
 
     return add_columns(documents, [T.StructField("node", T.BinaryType()),
                                    T.StructField("bands", T.ArrayType(T.LongType()))], sign,

@@ -263,6 +263,33 @@ def test_blocks_of_a_large_group_find_the_same_links(documents, monkeypatch):
     assert sorted(near_duplicates.find_near_duplicates(documents).collect()) == whole
 
 
+def test_documents_are_signed_together_as_each_alone(monkeypatch, texts):
+    """Many small documents take one pass of the hash functions; those without words take none."""
+    passes, band_keys = [], near_duplicates.band_keys
+    monkeypatch.setattr(near_duplicates, "add_columns", lambda frame, fields, sign, **_: sign)
+    monkeypatch.setattr(near_duplicates, "band_keys",
+                        lambda sets, *shape: passes.append(len(sets)) or band_keys(sets, *shape))
+    sign = near_duplicates.sign_documents(None, 24, 5)
+    batch = [(t or "").encode() for t in texts.values()]
+    nodes, keys = sign(batch)
+    assert passes == [len(texts) - 3]
+    keys = dict(zip(texts, keys, strict=True))
+    assert [i for i in texts if keys[i] is None] == [6, 7, 9]
+    assert set(keys[1]) == set(keys[3]) and set(keys[1]) & set(keys[2])
+    assert not set(keys[1]) & set(keys[12])
+    monkeypatch.setattr(near_duplicates, "SIGN_SHINGLES", 1)
+    alone = sign(batch)
+    assert len(passes) == 1 + len(texts) - 3 and alone[0] == nodes
+    assert str(alone[1]) == str([*keys.values()])
+    assert sign([]) == [[], []]
+
+
+def test_distinct_shingles_are_sorted(texts):
+    repeated = near_duplicates.shingles(" ".join([texts[1]] * 3).encode())
+    assert (repeated[1:] > repeated[:-1]).all() and len(repeated) == 120
+    assert len(near_duplicates.shingles(b"a a a a a a")) == len(near_duplicates.shingles(b"a")) == 1
+
+
 def test_chosen_bands_reach_the_recall():
     bands, rows = near_duplicates.band_shape(0.8, 0.9999, 128)
     assert bands * rows <= 128 and 1 - (1 - 0.8 ** rows) ** bands >= 0.9999
