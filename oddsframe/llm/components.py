op5_ngram_jaccard_join: turn the edges of likely pairs in one pass

Symptom: Near-duplicate search joined its band keys twice to find documents that may be alike.
Evidence: Connected components put all edges in both directions together and filtered each half, so the query behind the edges ran once per half: 102 tasks read 22,564,860 rows and 678 MB on 0.51 GB.
Fix: Every edge is turned towards its lesser end with greatest and least, in a single pass. Edges with a null end and edges to the node itself are still left out.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1038 -> 550 s, shuffle 1.68 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 56 -> 13 s, peak JVM execution memory of a task 236 -> 202 MB; at 6 GB of input CPU 7179 -> 2700 s, shuffle 16.92 -> 16.92 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 125 -> 45 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 0.6 GB of input CPU 889 -> 525 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 54 -> 52 s, peak JVM execution memory of a task 378 -> 378 MB.

@@ -22,8 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     adaptive execution in the join. Every round is written to the checkpoint
     folder. Edges with a null end and edges to the node itself say nothing.
     """
-    edges = edges.select("a", "b").where("a > b").unionAll(
-        edges.select(F.col("b").alias("a"), F.col("a").alias("b")).where("a > b")).distinct()
+    # One pass turns every edge towards its lesser end; the query behind ``edges`` runs once.
+    edges = edges.where("a != b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     edges, before = edges.checkpoint(), None
     while True:
         state = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")))
